@@ -45,3 +45,15 @@ def configure(spark: SparkSession) -> None:
     instead of making the whole document unreadable.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a folder as is; a single file as a glob
+    matching only that file (the source watches folders or patterns)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path
+    stripped = path.rstrip("/")
+    return f"{stripped[:-1]}[{stripped[-1]}]"
