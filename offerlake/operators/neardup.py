@@ -26,6 +26,11 @@ def shingles(description) -> "F.Column":
     return F.when(F.size(words) >= SHINGLE, F.array_distinct(grams))
 
 
+def min_hash(shingle_set, seed: int) -> "F.Column":
+    """Smallest seeded hash over the set: one MinHash value."""
+    return F.array_min(F.transform(shingle_set, lambda s: F.xxhash64(s, F.lit(seed))))
+
+
 def near_duplicate_pairs(units: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs (id_a < id_b, similarity) of ids with descriptions at Jaccard >= threshold.
 
@@ -37,7 +42,7 @@ def near_duplicate_pairs(units: DataFrame, threshold: float = 0.8) -> DataFrame:
     distinct_sets = keyed.groupBy("set_key").agg(F.first("sh").alias("sh"))
 
     n = BANDS * ROWS
-    signature = F.array(*[F.array_min(F.transform("sh", lambda s, k=k: F.xxhash64(s, F.lit(k)))) for k in range(n)])
+    signature = F.array(*[min_hash(F.col("sh"), k) for k in range(n)])
     signed = distinct_sets.select("set_key", signature.alias("sig"))
     bands = signed.select(
         "set_key",

@@ -83,3 +83,12 @@ def source_response_health(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("offers", F.lit(0)).alias("offers"),
         F.coalesce("distinct_offers", F.lit(0)).alias("distinct_offers"),
     )
+
+
+# Reference SQL (DuckDB) over the input tables, registered as views under their names.
+
+STAMP_BATCH_SQL = """
+SELECT source, batch_ts, strftime(batch_ts, '%Y%m%d_%H%M%S') AS batch_id, count(*) AS responses
+FROM (SELECT DISTINCT source, batch_ts, request_no, status, body FROM api_responses)
+GROUP BY source, batch_ts
+"""

@@ -280,3 +280,160 @@ def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "records_read", "records_with_id", "records_kept", "distinct_kept", "table_before", "table_after",
         (F.col("table_after") - F.col("table_before")).alias("inserted"), "unreadable_files",
     )
+
+
+# Reference SQL (DuckDB) over the input tables, registered as views under their names.
+# "Missing" is NULL or one of '', 'nan', 'None', 'Non renseigné'.
+
+
+def _missing(col: str) -> str:
+    return f"CASE WHEN {col} IN ('', 'nan', 'None', 'Non renseigné') THEN NULL ELSE {col} END"
+
+
+def _published_at(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({col}, "
+        "'(\\d{4}-\\d{2}-\\d{2})([T ](\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?)(Z|[+-]\\d{2}:\\d{2})?)?') "
+        f"THEN TRY_CAST(regexp_extract({col}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) || ' ' || "
+        f"coalesce(nullif(regexp_extract({col}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}[T ](\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?)', 1), ''), '00:00:00') "
+        "AS TIMESTAMP) END"
+    )
+
+
+LATEST_SNAPSHOT_CTE = """
+WITH latest AS (
+  SELECT snapshot_file FROM silver_snapshots ORDER BY created_at DESC, snapshot_file DESC LIMIT 1
+), batch AS (
+  SELECT s.* FROM silver_snapshots s JOIN latest USING (snapshot_file) WHERE s.row_no IS NOT NULL
+)
+"""
+
+READ_LATEST_SNAPSHOT_SQL = LATEST_SNAPSHOT_CTE + """
+SELECT row_no, id_offre, titre_poste, nom_entreprise, localisation, type_contrat, duree_contrat,
+       nature_contrat, salaire, competences_tech, date_publication, url_offre FROM batch
+"""
+
+EVOLVE_OFFERS_TABLE_SQL = """
+SELECT id_offre, titre_poste, nom_entreprise, localisation, zone_geographique, type_contrat, duree_contrat,
+       nature_contrat, salaire, competences_tech, date_publication, url_offre, date_insertion FROM stored_offers
+"""
+
+DEDUP_KEEP_FIRST_SQL = f"""
+SELECT snapshot_file, {_missing('id_offre')} AS offer_id, min(row_no) AS row_no
+FROM silver_snapshots WHERE row_no IS NOT NULL AND {_missing('id_offre')} IS NOT NULL
+GROUP BY ALL
+"""
+
+RESOLVE_URL_SQL = f"""
+SELECT snapshot_file, row_no,
+  CASE WHEN {_missing('url_offre')} IS NOT NULL AND NOT contains(lower(url_offre), 'francetravail') THEN url_offre
+       WHEN regexp_full_match(id_offre, '[0-9]{{9,}}') THEN 'https://www.linkedin.com/jobs/view/' || id_offre
+       ELSE 'https://candidat.francetravail.fr/offres/recherche/detail/' || id_offre END AS url
+FROM silver_snapshots WHERE row_no IS NOT NULL AND {_missing('id_offre')} IS NOT NULL
+"""
+
+CLASSIFY_ZONE_SQL = """
+SELECT snapshot_file, row_no,
+  CASE WHEN contains(localisation, '59') OR contains(localisation, 'Lille') THEN 'Lille / Nord'
+       ELSE 'Île-de-France' END AS zone
+FROM silver_snapshots WHERE row_no IS NOT NULL
+"""
+
+STAGED_CTE = f"""
+WITH staged AS (
+  SELECT {_missing('id_offre')} AS offer_id,
+    trim({_missing('titre_poste')}, ' ') AS title,
+    coalesce(trim({_missing('nom_entreprise')}, ' '), 'Non renseigné') AS employer,
+    trim({_missing('localisation')}, ' ') AS location,
+    coalesce(trim({_missing('zone_geographique')}, ' '), 'Île-de-France') AS zone,
+    {_missing('type_contrat')} AS contract_type,
+    {_missing('duree_contrat')} AS contract_label,
+    {_missing('nature_contrat')} AS contract_nature,
+    {_missing('salaire')} AS salary,
+    {_missing('competences_tech')} AS skills,
+    {_published_at(_missing('date_publication'))} AS published_at,
+    coalesce({_missing('url_offre')}, 'https://candidat.francetravail.fr/offres/recherche/detail/' || {_missing('id_offre')}) AS url,
+    date_insertion AS inserted_at
+  FROM stored_offers
+)
+"""
+
+STAGE_OFFERS_SQL = STAGED_CTE + "SELECT * FROM staged"
+
+FACT_OFFERS_SQL = STAGED_CTE + """
+SELECT offer_id, md5(trim(employer, ' ')) AS employer_key, md5(trim(location, ' ')) AS location_key,
+       title, contract_type, contract_label, contract_nature, salary, skills, url, published_at, inserted_at
+FROM staged
+"""
+
+DIM_EMPLOYERS_SQL = STAGED_CTE + "SELECT DISTINCT md5(employer) AS employer_key, employer FROM staged"
+
+DIM_LOCATIONS_SQL = STAGED_CTE + "SELECT DISTINCT md5(location) AS location_key, location, zone FROM staged"
+
+SKILLS_CTE = """
+, parts AS (
+  SELECT string_split(competences_tech, ',') AS l FROM stored_offers
+  WHERE competences_tech IS NOT NULL AND competences_tech NOT IN ('', 'nan', 'None', 'Non renseigné')
+), skills AS (
+  SELECT trim(p, ' ') AS skill FROM (SELECT unnest(l) AS p FROM parts) WHERE trim(p, ' ') <> ''
+)
+"""
+
+DIM_SKILLS_SQL = "WITH x AS (SELECT 1)" + SKILLS_CTE + "SELECT DISTINCT md5(skill) AS skill_key, skill FROM skills"
+
+SURROGATE_KEY_SQL = """
+SELECT id_offre AS offer_id, md5(trim(nom_entreprise, ' ')) AS employer_key,
+       md5(trim(localisation, ' ')) AS location_key FROM stored_offers
+"""
+
+PARSE_PUBLISHED_AT_SQL = f"""
+SELECT id_offre AS offer_id, {_published_at(_missing('date_publication'))} AS published_at FROM stored_offers
+"""
+
+KEYS_CTE = STAGED_CTE + SKILLS_CTE + """
+, keys AS (
+  SELECT 'fact_offers' AS model, 'offer_id' AS "column", offer_id AS key_value FROM staged
+  UNION ALL SELECT 'dim_employers', 'employer_key', md5(employer) FROM (SELECT DISTINCT employer FROM staged)
+  UNION ALL SELECT 'dim_skills', 'skill_key', md5(skill) FROM (SELECT DISTINCT skill FROM skills)
+), pairs AS (
+  SELECT * FROM (VALUES ('fact_offers', 'offer_id'), ('dim_employers', 'employer_key'), ('dim_skills', 'skill_key'))
+    AS t(model, "column")
+)
+"""
+
+CHECK_UNIQUE_SQL = KEYS_CTE + """
+SELECT model, "column", key_value, count(*) AS occurrences FROM keys
+WHERE key_value IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""
+
+CHECK_NOT_NULL_SQL = KEYS_CTE + """
+SELECT p.model, p."column", count(k.model) FILTER (WHERE k.key_value IS NULL) AS failures
+FROM pairs p LEFT JOIN keys k ON p.model = k.model AND p."column" = k."column" GROUP BY ALL
+"""
+
+QUALITY_REPORT_SQL = KEYS_CTE + """
+, dup AS (
+  SELECT model, "column", count(*) AS failures FROM (
+    SELECT model, "column", key_value FROM keys WHERE key_value IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+  ) GROUP BY ALL
+), nul AS (
+  SELECT model, "column", count(*) AS failures FROM keys WHERE key_value IS NULL GROUP BY ALL
+)
+SELECT p.model, p."column", 'unique' AS "check", coalesce(d.failures, 0) AS failures
+FROM pairs p LEFT JOIN dup d USING (model, "column")
+UNION ALL
+SELECT p.model, p."column", 'not_null', coalesce(n.failures, 0) FROM pairs p LEFT JOIN nul n USING (model, "column")
+"""
+
+NEW_OFFERS_SQL = LATEST_SNAPSHOT_CTE + f"""
+SELECT row_no, {_missing('id_offre')} AS offer_id FROM batch
+WHERE {_missing('id_offre')} IS NOT NULL AND id_offre NOT IN (SELECT id_offre FROM stored_offers)
+"""
+
+PENDING_ALERTS_SQL = LATEST_SNAPSHOT_CTE + f"""
+SELECT id_offre AS offer_id, min(row_no) AS row_no FROM batch
+WHERE {_missing('id_offre')} IS NOT NULL
+  AND id_offre NOT IN (SELECT id_offre FROM stored_offers)
+  AND id_offre NOT IN (SELECT id_offre FROM alert_ledger)
+GROUP BY id_offre
+"""

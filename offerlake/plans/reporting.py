@@ -94,3 +94,179 @@ def reconcile_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_delivery_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.alert_delivery_stats(_receipts(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) over the input tables, registered as views under their names.
+# "Missing" is NULL or one of '', 'nan', 'None', 'Non renseigné'.
+
+SKILL_OCCURRENCES_CTE = """
+WITH parts AS (
+  SELECT id_offre, zone_geographique, string_split(competences_tech, ',') AS l
+  FROM stored_offers
+  WHERE competences_tech IS NOT NULL AND competences_tech NOT IN ('', 'nan', 'None', 'Non renseigné')
+), exploded AS (
+  SELECT id_offre AS offer_id, zone_geographique AS zone,
+         CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS pos, unnest(l) AS part
+  FROM parts
+), occurrences AS (
+  SELECT offer_id, zone, pos, trim(part, ' ') AS skill FROM exploded WHERE trim(part, ' ') <> ''
+)
+"""
+
+EXPLODE_SKILLS_SQL = SKILL_OCCURRENCES_CTE + "SELECT offer_id, pos, skill FROM occurrences"
+
+SKILL_DEMAND_SQL = SKILL_OCCURRENCES_CTE + """
+SELECT skill, offers, CAST(row_number() OVER (ORDER BY offers DESC, skill ASC) AS INTEGER) AS rank
+FROM (SELECT skill, count(*) AS offers FROM occurrences GROUP BY skill)
+"""
+
+TOP_SKILLS_SQL = SKILL_OCCURRENCES_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY offers DESC, skill ASC) AS INTEGER) AS rank, skill, offers
+FROM (SELECT skill, count(*) AS offers FROM occurrences GROUP BY skill)
+ORDER BY offers DESC, skill ASC LIMIT 10
+"""
+
+SKILL_DEMAND_BY_ZONE_SQL = SKILL_OCCURRENCES_CTE + """
+SELECT zone, skill, offers,
+       CAST(row_number() OVER (PARTITION BY zone ORDER BY offers DESC, skill ASC) AS INTEGER) AS rank
+FROM (SELECT zone, skill, count(*) AS offers FROM occurrences GROUP BY zone, skill)
+"""
+
+OFFERS_BY_ZONE_SQL = """
+SELECT zone, offers, CAST(row_number() OVER (ORDER BY offers DESC, zone ASC NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT zone_geographique AS zone, count(*) AS offers FROM stored_offers GROUP BY zone_geographique)
+"""
+
+ZONE_SHARE_SQL = """
+SELECT zone_geographique AS zone,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM stored_offers) AS share
+FROM stored_offers GROUP BY zone_geographique
+"""
+
+TOP_EMPLOYERS_SQL = """
+SELECT employer, offers, CAST(row_number() OVER (ORDER BY offers DESC, employer ASC) AS INTEGER) AS rank
+FROM (
+  SELECT nom_entreprise AS employer, count(*) AS offers FROM stored_offers
+  WHERE nom_entreprise IS NOT NULL AND nom_entreprise NOT IN ('', 'nan', 'None', 'Non renseigné')
+  GROUP BY nom_entreprise
+)
+"""
+
+KPI_SUMMARY_SQL = SKILL_OCCURRENCES_CTE + """
+SELECT
+  (SELECT count(*) FROM stored_offers) AS offers,
+  (SELECT count(DISTINCT nom_entreprise) FROM stored_offers
+    WHERE nom_entreprise NOT IN ('', 'nan', 'None', 'Non renseigné')) AS employers,
+  coalesce((SELECT upper(skill) FROM (SELECT skill, count(*) AS n FROM occurrences GROUP BY skill)
+            ORDER BY n DESC, skill ASC LIMIT 1), 'N/A') AS top_skill,
+  (SELECT count(DISTINCT zone_geographique) FROM stored_offers) AS zones
+"""
+
+FACET_VALUES_SQL = """
+SELECT DISTINCT 'zone' AS facet, zone_geographique AS value FROM stored_offers WHERE zone_geographique IS NOT NULL
+UNION
+SELECT DISTINCT 'employer', nom_entreprise FROM stored_offers
+WHERE nom_entreprise IS NOT NULL AND nom_entreprise NOT IN ('', 'nan', 'None', 'Non renseigné')
+"""
+
+OFFERS_CTE = """
+WITH o AS (
+  SELECT
+    CASE WHEN id_offre IN ('', 'nan', 'None', 'Non renseigné') THEN NULL ELSE id_offre END AS offer_id,
+    CASE WHEN titre_poste IN ('', 'nan', 'None', 'Non renseigné') THEN NULL ELSE titre_poste END AS title,
+    CASE WHEN nom_entreprise IN ('', 'nan', 'None', 'Non renseigné') THEN NULL ELSE nom_entreprise END AS employer,
+    CASE WHEN localisation IN ('', 'nan', 'None', 'Non renseigné') THEN NULL ELSE localisation END AS location,
+    CASE WHEN zone_geographique IN ('', 'nan', 'None', 'Non renseigné') THEN NULL ELSE zone_geographique END AS zone,
+    CASE WHEN duree_contrat IN ('', 'nan', 'None', 'Non renseigné') THEN NULL ELSE duree_contrat END AS contract_label,
+    CASE WHEN competences_tech IN ('', 'nan', 'None', 'Non renseigné') THEN NULL ELSE competences_tech END AS skills,
+    CASE WHEN url_offre IN ('', 'nan', 'None', 'Non renseigné') THEN NULL ELSE url_offre END AS url,
+    CASE WHEN date_publication IN ('', 'nan', 'None', 'Non renseigné') THEN NULL ELSE date_publication END AS published_raw
+  FROM stored_offers
+)
+"""
+
+LIST_OFFERS_SQL = OFFERS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY published_raw DESC NULLS LAST, offer_id ASC) AS BIGINT) AS rank,
+       offer_id, title, employer, location, contract_label, skills, url, published_raw
+FROM o
+"""
+
+MONTHLY_OFFER_COUNTS_SQL = """
+WITH p AS (
+  SELECT zone_geographique AS zone,
+    CASE WHEN regexp_full_match(date_publication,
+           '(\\d{4}-\\d{2}-\\d{2})([T ](\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?)(Z|[+-]\\d{2}:\\d{2})?)?')
+         THEN TRY_CAST(regexp_extract(date_publication, '^(\\d{4}-\\d{2}-\\d{2})', 1) || ' ' ||
+              coalesce(nullif(regexp_extract(date_publication, '^\\d{4}-\\d{2}-\\d{2}[T ](\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?)', 1), ''), '00:00:00')
+              AS TIMESTAMP) END AS published_at
+  FROM stored_offers
+)
+SELECT strftime(published_at, '%Y-%m') AS month, zone, count(*) AS offers FROM p GROUP BY ALL
+"""
+
+SEARCH_OFFERS_CTE = OFFERS_CTE + """
+, s AS (SELECT search_id, zones, employers, lower(keyword) AS kw FROM dashboard_searches)
+, facet AS (
+  SELECT s.search_id, o.offer_id, s.kw, o.title, o.skills, o.employer, o.published_raw
+  FROM s JOIN o ON list_contains(s.zones, o.zone)
+   AND (len(s.employers) = 0 OR list_contains(s.employers, o.employer))
+  WHERE o.offer_id IS NOT NULL
+)
+, keyword AS (
+  SELECT s.search_id, o.offer_id, o.published_raw FROM s, o
+  WHERE o.offer_id IS NOT NULL AND (s.kw IS NULL OR s.kw = ''
+    OR coalesce(instr(lower(o.title), s.kw) > 0, false)
+    OR coalesce(instr(lower(o.skills), s.kw) > 0, false)
+    OR coalesce(instr(lower(o.employer), s.kw) > 0, false))
+)
+"""
+
+FILTER_BY_FACETS_SQL = SEARCH_OFFERS_CTE + "SELECT search_id, offer_id FROM facet"
+
+SEARCH_KEYWORD_SQL = SEARCH_OFFERS_CTE + "SELECT search_id, offer_id FROM keyword"
+
+ANSWER_DASHBOARD_SEARCHES_SQL = SEARCH_OFFERS_CTE + """
+SELECT search_id, offer_id,
+  CAST(row_number() OVER (PARTITION BY search_id ORDER BY published_raw DESC NULLS LAST, offer_id ASC) AS INTEGER) AS rank
+FROM facet
+WHERE kw IS NULL OR kw = ''
+   OR coalesce(instr(lower(title), kw) > 0, false)
+   OR coalesce(instr(lower(skills), kw) > 0, false)
+   OR coalesce(instr(lower(employer), kw) > 0, false)
+"""
+
+RECORD_ALERTS_SQL = """
+SELECT offer_id, channel, min(sent_at) AS sent_at FROM (
+  SELECT id_offre AS offer_id, channel, sent_at FROM alert_ledger
+  UNION ALL
+  SELECT id_offre, channel, attempted_at FROM delivery_receipts WHERE ok AND id_offre <> ''
+) GROUP BY offer_id, channel
+"""
+
+RETRY_FAILED_ALERTS_SQL = """
+SELECT id_offre AS offer_id, channel, count(*) AS attempts, max(attempted_at) AS last_attempt_at,
+       arg_max(error, (attempted_at, receipt_id)) AS last_error
+FROM delivery_receipts r
+WHERE id_offre <> ''
+GROUP BY id_offre, channel
+HAVING NOT bool_or(ok)
+   AND NOT EXISTS (SELECT 1 FROM alert_ledger l WHERE l.id_offre = r.id_offre AND l.channel = r.channel)
+"""
+
+RECONCILE_LEDGER_SQL = """
+WITH rec AS (SELECT DISTINCT id_offre, channel FROM alert_ledger),
+     sent AS (SELECT DISTINCT id_offre, channel FROM delivery_receipts WHERE ok AND id_offre <> '')
+SELECT id_offre AS offer_id, channel, 'sent_not_recorded' AS status FROM (SELECT * FROM sent EXCEPT SELECT * FROM rec)
+UNION ALL
+SELECT id_offre, channel, 'recorded_not_sent' FROM (SELECT * FROM rec EXCEPT SELECT * FROM sent)
+"""
+
+ALERT_DELIVERY_STATS_SQL = """
+SELECT channel, CAST(attempted_at AS DATE) AS day, count(*) AS attempts,
+       count(*) FILTER (WHERE ok) AS delivered,
+       count(*) - count(*) FILTER (WHERE ok) AS failed,
+       count(*) FILTER (WHERE http_status IS NULL) AS timeouts,
+       count(DISTINCT id_offre) AS offers,
+       CAST(count(*) FILTER (WHERE ok) AS DOUBLE) / count(*) AS success_rate
+FROM delivery_receipts GROUP BY ALL
+"""
