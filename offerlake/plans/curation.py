@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.functions.text import search_text as search_text_col
@@ -14,7 +14,7 @@ from offerlake.plans.catalog import table
 from offerlake.rules import DEFAULT_RULES
 from offerlake.sources import bronze
 from offerlake.sources.silver import export_csv, write_snapshot
-from offerlake.storage import run_dir
+from offerlake.storage import path_exists, run_dir
 
 KEYS = ["file_name", "pos"]
 
@@ -120,8 +120,8 @@ def run_curation(spark: SparkSession, bronze_files: DataFrame, out: str, run_ts:
 
     Writes the quarantine list, the Silver snapshot (Parquet, partition
     ``batch_id``) and, when some offer survived, a CSV export with skills joined by
-    ', '. Record counts are gathered with ``observe`` during the snapshot write, so no
-    extra pass is made. Returns paths, the batch id and the counts.
+    ', '. Records read and records with an id are counted in one aggregate, kept
+    records from the written snapshot. Returns paths, the batch id and the counts.
     """
     batch_id = run_ts.strftime("%Y%m%d_%H%M%S")
     bronze.quarantine_corrupt(bronze_files).withColumn("batch_id", F.lit(batch_id)).write.mode(
@@ -130,21 +130,19 @@ def run_curation(spark: SparkSession, bronze_files: DataFrame, out: str, run_ts:
 
     elements = bronze.read_bronze_elements(bronze_files).drop("modified_at")
     harmonized = harmonize.harmonize_fields(elements)
-    with_flags = harmonized.withColumn("_has_id", F.col("offer_id").isNotNull())
-    seen = Observation("bronze_records")
-    survived = Observation("curated_records")
-    observed = with_flags.observe(
-        seen,
-        F.count(F.lit(1)).alias("records_read"),
-        F.count_if("_has_id").alias("records_with_id"),
-    ).drop("_has_id")
-    kept = curation.curate(observed, KEYS).observe(survived, F.count(F.lit(1)).alias("records_kept"))
+    kept = curation.curate(harmonized, KEYS)
     silver_path = f"{out}/silver"
     write_snapshot(kept.withColumn("batch_id", F.lit(batch_id)), silver_path)
-    counts = {**seen.get, **survived.get}
+    counts = harmonized.agg(
+        F.count(F.lit(1)).alias("records_read"),
+        F.count_if(F.col("offer_id").isNotNull()).alias("records_with_id"),
+    ).first().asDict()
+    snapshot = spark.read.parquet(silver_path).where(F.col("batch_id") == batch_id) if path_exists(
+        spark, f"{silver_path}/batch_id={batch_id}"
+    ) else None
+    counts["records_kept"] = snapshot.count() if snapshot is not None else 0
     csv_path = f"{out}/silver_csv/batch_id={batch_id}"
     if counts["records_kept"] > 0:
-        snapshot = spark.read.parquet(silver_path).where(F.col("batch_id") == batch_id)
         export_csv(curation.project_silver(snapshot, KEYS), csv_path)
     return {"silver": silver_path, "csv": csv_path, "batch_id": batch_id, "counts": counts}
 
