@@ -1,11 +1,11 @@
 """Near-copies of offer descriptions under different ids (MinHash with LSH banding).
 
 A description becomes the set of its word 3-shingles. Identical sets are collapsed
-first, so a text repeated under many ids is hashed once. Each distinct set gets a
-MinHash signature of ``bands * rows`` values (one seeded xxhash64 per value); sets
-sharing a whole band become candidates, and every candidate pair is verified with
-the exact Jaccard index. With 20 bands of 5 rows, a pair at Jaccard 0.8 is missed
-with probability (1 - 0.8^5)^20, below 0.1%.
+first, so a text repeated under many ids is hashed once. Each shingle is hashed once
+to a long; each of the ``bands * rows`` MinHash values re-hashes those longs with its
+own seed. Sets sharing a whole band become candidates, and every candidate pair is
+verified with the exact Jaccard index, so banding only affects recall: with 10 bands
+of 4 rows a pair at Jaccard 0.8 is missed with probability (1 - 0.8^4)^10, about 0.5%.
 """
 
 from __future__ import annotations
@@ -13,22 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BANDS = 20
-ROWS = 5
+BANDS = 10
+ROWS = 4
 SHINGLE = 3
 
 
-def shingles(description) -> "F.Column":
-    """Distinct runs of three consecutive words (maximal runs of letters or digits)."""
-    words = F.filter(F.split(F.lower(description), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def words_of(description) -> "F.Column":
+    """Maximal runs of letters or digits of the lower-cased text."""
+    return F.filter(F.split(F.lower(description), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def shingles(words) -> "F.Column":
+    """Distinct runs of three consecutive words; ``words`` must be a column reference,
+    since the lambda below reads it once per position."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE + 1, F.lit(1)))
     grams = F.transform(starts, lambda i: F.array_join(F.slice(words, i, SHINGLE), " "))
     return F.when(F.size(words) >= SHINGLE, F.array_distinct(grams))
 
 
-def min_hash(shingle_set, seed: int) -> "F.Column":
-    """Smallest seeded hash over the set: one MinHash value."""
-    return F.array_min(F.transform(shingle_set, lambda s: F.xxhash64(s, F.lit(seed))))
+def min_hash(hashed_set, seed: int) -> "F.Column":
+    """Smallest seeded re-hash over the set's shingle hashes: one MinHash value."""
+    return F.array_min(F.transform(hashed_set, lambda h: F.xxhash64(h, F.lit(seed))))
 
 
 def near_duplicate_pairs(units: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -36,14 +41,16 @@ def near_duplicate_pairs(units: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     ``units`` has offer_id and description.
     """
-    sets = units.select("offer_id", shingles(F.col("description")).alias("sh")).where(F.col("sh").isNotNull())
-    keyed = sets.withColumn("set_key", F.sha2(F.array_join(F.array_sort("sh"), "\u0001"), 256))
+    worded = units.select("offer_id", words_of(F.col("description")).alias("words"))
+    sets = worded.select("offer_id", shingles(F.col("words")).alias("sh")).where(F.col("sh").isNotNull())
+    keyed = sets.withColumn("set_key", F.sha2(F.array_join(F.array_sort("sh"), "\u0001"), 256)).checkpoint()
     ids = keyed.select("set_key", "offer_id").distinct()
     distinct_sets = keyed.groupBy("set_key").agg(F.first("sh").alias("sh"))
 
     n = BANDS * ROWS
     signature = F.array(*[min_hash(F.col("sh"), k) for k in range(n)])
-    signed = distinct_sets.select("set_key", signature.alias("sig"))
+    hashed = distinct_sets.select("set_key", F.transform("sh", lambda s: F.xxhash64(s)).alias("sh"))
+    signed = hashed.select("set_key", signature.alias("sig"))
     bands = signed.select(
         "set_key",
         F.posexplode(F.array(*[F.xxhash64(F.slice("sig", b * ROWS + 1, ROWS)) for b in range(BANDS)])).alias("band", "bucket"),

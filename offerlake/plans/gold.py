@@ -138,7 +138,7 @@ def write_table_snapshot(spark: SparkSession, folded: DataFrame, path: str) -> D
 
 
 def table_to_stored(table_df: DataFrame) -> DataFrame:
-    """Table rows in the stored layout (reference column names, skills comma-joined)."""
+    """Table rows in the stored layout (stored column names, skills comma-joined)."""
     names = {v: k for k, v in upsert.STORED_NAMES.items()}
     cols = [
         (join_skills(c) if c == "skills" else F.col(c)).alias(names[c]) for c in upsert.TABLE_COLUMNS

@@ -164,3 +164,17 @@ def test_rankings_match_a_single_sort(spark):
     for g in (0, 1):
         members = sorted((r for r in within if r.g == g), key=lambda r: r["rank"])
         assert [r.in_group for r in members] == list(range(1, len(members) + 1))
+
+
+def test_near_copies_found_and_verified(spark):
+    from offerlake.operators.neardup import near_duplicate_pairs
+
+    base = " ".join(f"mot{i}" for i in range(60))
+    near = base.replace("mot30", "autre")
+    other = " ".join(f"terme{i}" for i in range(60))
+    units = spark.createDataFrame(
+        [("A", base), ("B", near), ("C", base), ("D", other), ("E", "trop court")], "offer_id string, description string"
+    )
+    got = {(r.id_a, r.id_b): r.similarity for r in near_duplicate_pairs(units).collect()}
+    assert set(got) == {("A", "B"), ("A", "C"), ("B", "C")}
+    assert got[("A", "C")] == 1.0 and 0.8 <= got[("A", "B")] < 1.0
