@@ -2,8 +2,8 @@
 connected components of both, and near-copies of descriptions (MinHash LSH).
 
 None of these emits all pairs of a group to find its members: groups are reduced
-to their smallest id by aggregation and joined back, and components are found by
-label propagation over star edges (each member linked to its group's smallest id).
+to their smallest id by aggregation and joined back, and components are found from
+star edges (each member linked to its group's smallest id).
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake import storage
 from offerlake.functions.text import missing_to_null
+from offerlake.operators.components import connected_components
 
 _SPACES = r"(?U)[\s\x{1c}-\x{1f}]+"
 
@@ -35,12 +37,16 @@ def group_members(members: DataFrame, key: str) -> DataFrame:
     """Members of groups of two or more ids: offer_id, canonical_id (smallest), group_size.
 
     Groups are counted by aggregation (partial, so a hot key is combined map-side)
-    and the per-group row is joined back to its members.
+    and the per-group row is joined back to its members. Both sides of that join are
+    read from storage, so that Spark can split a popular key.
     """
-    keyed = members.where(F.col(key).isNotNull())
-    groups = keyed.groupBy(key).agg(
-        F.min("offer_id").alias("canonical_id"), F.count_distinct("offer_id").alias("group_size")
-    ).where(F.col("group_size") > 1)
+    keyed = storage.stored(members.where(F.col(key).isNotNull()), "group_members")
+    groups = storage.stored(
+        keyed.groupBy(key).agg(
+            F.min("offer_id").alias("canonical_id"), F.count_distinct("offer_id").alias("group_size")
+        ).where(F.col("group_size") > 1),
+        "group_members",
+    )
     return keyed.join(groups, key).select("offer_id", "canonical_id", "group_size")
 
 
@@ -56,43 +62,14 @@ def link_key(stored: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Smallest node id of each node's component (node, label).
-
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its label.
-    Each round's labels are checkpointed (lineage cut, and a lost executor does not
-    recompute earlier rounds); rounds stop when no label changes.
-    """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        seen = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
-        best = seen.groupBy("a").agg(F.min("nl").alias("nl"))
-        hop = labels.join(best, labels["node"] == best["a"], "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jumped = hop.join(hop.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left").select(
-            "node", F.least("label", F.coalesce("ll", "label")).alias("label")
-        ).checkpoint()
-        stable = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).isEmpty()
-        labels = jumped
-        if stable:
-            break
-    return labels
-
-
 def offer_repost_clusters(stored: DataFrame) -> DataFrame:
     """Every offer with its component (linked by job key or link) and its size."""
     keys = match_keys(stored)
     links = link_key(stored)
     star = []
     for df, key in ((keys, "job_key"), (links, "link")):
-        members = df.where(F.col(key).isNotNull())
-        smallest = members.groupBy(key).agg(F.min("offer_id").alias("b"))
+        members = storage.stored(df.where(F.col(key).isNotNull()), "repost_keys")
+        smallest = storage.stored(members.groupBy(key).agg(F.min("offer_id").alias("b")), "repost_keys")
         star.append(members.join(smallest, key).select(F.col("offer_id").alias("a"), "b"))
     edges = star[0].unionByName(star[1])
     nodes = stored.select(F.col("id_offre").alias("node")).distinct()

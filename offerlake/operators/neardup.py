@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.storage import stored
+
 BANDS = 10
 ROWS = 4
 SHINGLE = 3
@@ -43,7 +45,9 @@ def near_duplicate_pairs(units: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     worded = units.select("offer_id", words_of(F.col("description")).alias("words"))
     sets = worded.select("offer_id", shingles(F.col("words")).alias("sh")).where(F.col("sh").isNotNull())
-    keyed = sets.withColumn("set_key", F.sha2(F.array_join(F.array_sort("sh"), "\u0001"), 256)).checkpoint()
+    keyed = stored(
+        sets.withColumn("set_key", F.sha2(F.array_join(F.array_sort("sh"), "\u0001"), 256)), "near_copies"
+    )
     ids = keyed.select("set_key", "offer_id").distinct()
     distinct_sets = keyed.groupBy("set_key").agg(F.first("sh").alias("sh"))
 

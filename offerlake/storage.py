@@ -8,20 +8,41 @@ machine-local temporary folder, so a lost executor or a restarted job finds its
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs; also makes sure ``DataFrame.checkpoint`` works."""
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_offerlake_checkpoints"
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    """Shared folder for job outputs.
+
+    Raises ValueError when no checkpoint folder is set and the warehouse folder lies on
+    the driver's own disk although executors run on other machines.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_offerlake_checkpoints"
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    scheme = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getScheme()
+    if scheme == "file" and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError(
+            f"{root} is a folder of the driver's machine that executors cannot share; "
+            "set spark.checkpoint.dir to a folder on shared storage"
+        )
+    return root
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` under the work root and reads it back.
+
+    The result starts a new, short plan with real size statistics, and a lost executor
+    costs no recomputation. Empty results keep their columns.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

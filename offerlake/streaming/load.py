@@ -18,7 +18,7 @@ from offerlake.functions.text import missing_to_null
 from offerlake.operators import alerts, curation, harmonize, upsert
 from offerlake.plans.catalog import table
 from offerlake.sources import bronze, silver
-from offerlake.storage import run_dir
+from offerlake.storage import run_dir, stored
 from offerlake.streaming.common import latest_batch, read_batches, run_to_end, stream_table, write_batch
 
 SNAPSHOT_COLUMNS = [*upsert.TABLE_COLUMNS, "seq", "kept_seq"]
@@ -138,7 +138,7 @@ def stream_pending_alerts(spark: SparkSession, tables_dir: str, channels=None, o
         seen = read_batches(spark, f"{out}/seen", before=batch_id)
         if seen is not None:
             first = first.join(seen.select("id_offre"), "id_offre", "left_anti")
-        first = first.checkpoint()
+        first = stored(first, "first_alerts")
         write_batch(first.select("id_offre"), f"{out}/seen", batch_id)
         messages = alerts.unsent_pairs(alerts.route_alerts(alerts.render_alerts(first), channels), ledger)
         write_batch(messages, f"{out}/outbox", batch_id)
