@@ -27,14 +27,14 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return row["n"], row["h"]
 
 
-def _link_larger(edges: DataFrame) -> DataFrame:
+def _link_larger(edges: DataFrame, rows: int) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = stored(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "components")
+    least = stored(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "components", 2 * rows)
     return both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
-def _link_smaller(edges: DataFrame) -> DataFrame:
-    least = stored(edges.groupBy("u").agg(F.min("v").alias("m")), "components")
+def _link_smaller(edges: DataFrame, rows: int) -> DataFrame:
+    least = stored(edges.groupBy("u").agg(F.min("v").alias("m")), "components", rows)
     moved = edges.join(least, "u").where(F.col("v") > F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(least.select("u", F.col("m").alias("v")))
 
@@ -53,8 +53,9 @@ def component_labels(edges: DataFrame) -> DataFrame:
         before = now
         if now[0] == 0:
             break
-        stars = stored(_link_larger(stars).distinct(), "components")
-        stars = stored(_link_smaller(stars).distinct(), "components")
+        # Neither step makes more edges than there were.
+        stars = stored(_link_larger(stars, now[0]).distinct(), "components", now[0])
+        stars = stored(_link_smaller(stars, now[0]).distinct(), "components", now[0])
     return stars.select(F.col("u").alias("node"), F.col("v").alias("label"))
 
 

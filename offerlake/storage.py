@@ -34,13 +34,22 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+# Rows of a narrow table that one file and one task take well.
+_ROWS_PER_FILE = 1 << 20
+
+
+def stored(df: DataFrame, label: str, rows: int | None = None) -> DataFrame:
     """Writes ``df`` under the work root and reads it back.
 
+    ``rows`` is an upper bound of its rows, if known; the number of files then follows it
+    instead of the number of shuffle partitions.
+
     The result starts a new, short plan with real size statistics, and a lost executor
     costs no recomputation. Empty results keep their columns.
     """
     path = run_dir(df.sparkSession, label)
+    if rows is not None:
+        df = df.coalesce(rows // _ROWS_PER_FILE + 1)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
