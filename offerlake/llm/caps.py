@@ -26,8 +26,10 @@ from offerlake.storage import stored
 
 # Code words per half; a filter is a pair of them.
 WORDS = 512
-# Filters a random vector passes on average. Two vectors at cosine 0.93 share half of theirs.
-FILTERS = 20
+# Filters of each rotation that a random vector passes on average, and the number of rotations.
+# At cosine 0.93, two vectors share one with a probability of 0.9987.
+FILTERS = 15
+ROTATIONS = 4
 BLOCK = 2048
 # Numbers in the vectors of one comparison task.
 _TASK = 1 << 21
@@ -35,35 +37,41 @@ _KEY = ["label", "h1", "h2"]
 
 
 @lru_cache
-def codebooks(dims: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """Unit code words for each half and the least score that passes."""
-    rng = np.random.default_rng(dims)
-    books = [rng.standard_normal((WORDS, d)) for d in (dims - dims // 2, dims // 2)]
-    books = [b / np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-12) for b in books]
+def codebooks(dims: int, rotation: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Code words for each half of the rotated dimensions, in the original ones, and the least
+    score that passes."""
+    rng = np.random.default_rng([dims, rotation])
+    axes, cut = np.linalg.qr(rng.standard_normal((dims, dims)))[0], dims - dims // 2
+    books = []
+    for half in (axes[:, :cut], axes[:, cut:]):
+        words = rng.standard_normal((WORDS, half.shape[1]))
+        books.append(words / np.maximum(np.linalg.norm(words, axis=1, keepdims=True), 1e-12) @ half.T)
     x = rng.standard_normal((64, dims))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    first, second = x[:, :dims - dims // 2] @ books[0].T, x[:, dims - dims // 2:] @ books[1].T
-    scores = np.sort(np.concatenate([(a[:, None] + b).ravel()[::4] for a, b in zip(first, second)]))
-    return *books, float(scores[-max(1, int(len(scores) * FILTERS / WORDS**2))])
-
-
-def passed_filters(x: np.ndarray, books: tuple) -> list[np.ndarray]:
-    """Sorted numbers of all filters that each unit vector passes."""
-    cut = len(books[0][0])
-    first, second = x[:, :cut] @ books[0].T, x[:, cut:] @ books[1].T
-    order_1, order_2 = np.argsort(-first, axis=1), np.argsort(-second, axis=1)
-    first, second = np.take_along_axis(first, order_1, 1), np.take_along_axis(second, order_2, 1)
-    rows, codes = [], []
-    for rank in range(first.shape[1]):
-        enough = first[:, rank, None] + second >= books[2]
-        if not enough[:, 0].any():
-            break
-        row, at = np.nonzero(enough[:, :max(1, int(enough.sum(1).max()))])
-        rows.append(row)
-        codes.append(order_1[row, rank] * WORDS + order_2[row, at])
-    rows, codes = (np.concatenate(v) if v else np.zeros(0, int) for v in (rows, codes))
-    order = np.lexsort((codes, rows))
-    return np.split(codes[order], np.searchsorted(rows[order], np.arange(1, len(x))))
+    scores = np.concatenate([(a[:, None] + b).ravel()[::4] for a, b in zip(x @ books[0].T, x @ books[1].T)])
+    rank = max(1, int(len(scores) * FILTERS / WORDS**2))
+    return *books, float(np.partition(scores, -rank)[-rank])
+
+
+def passed_filters(x: np.ndarray) -> list[np.ndarray]:
+    """Sorted numbers of all filters that each unit vector passes. The best words of the first
+    half are tried in turn, each with the best of the second, until no pair can pass."""
+    rows, codes = [np.zeros(0, int)], [np.zeros(0, int)]
+    for rotation in range(ROTATIONS):
+        one, two, least = codebooks(x.shape[1], rotation)
+        first, second = x @ one.T, x @ two.T
+        order_1, order_2 = np.argsort(-first, axis=1), np.argsort(-second, axis=1)
+        first, second = np.take_along_axis(first, order_1, 1), np.take_along_axis(second, order_2, 1)
+        for rank in range(WORDS):
+            enough = first[:, rank, None] + second >= least
+            if not enough[:, 0].any():
+                break
+            row, at = np.nonzero(enough)
+            rows.append(row)
+            codes.append((rotation * WORDS + order_1[row, rank]) * WORDS + order_2[row, at])
+    row, code = np.concatenate(rows), np.concatenate(codes)
+    order = np.lexsort((code, row))
+    return np.split(code[order], np.searchsorted(row[order], np.arange(1, len(x))))
 
 
 def _filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +82,7 @@ def _filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i in range(0, len(part), 1024):
                 rows = part.slice(i, 1024)
                 x = rows["vector"].flatten().to_numpy().reshape(-1, dims)
-                found = passed_filters(x / np.linalg.norm(x, axis=1, keepdims=True), codebooks(int(dims)))
+                found = passed_filters(x / np.linalg.norm(x, axis=1, keepdims=True))
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns, pa.array([f.astype(np.int32) for f in found], pa.list_(pa.int32()))],
                     [*rows.schema.names, "filters"])
@@ -134,7 +142,7 @@ def _links(vectors: DataFrame, threshold: float) -> DataFrame:
         _filters, "node long, copies long, label string, vector array<double>, filters array<int>"), "cap_filters")
     passes = listed.select("*", F.size("vector").alias("dims"), F.explode("filters").alias("filter"))
     bucket = ["label", "dims", "filter"]
-    shared = stored(passes.groupBy(*bucket).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1), "cap_filters")
+    shared = stored(passes.groupBy(*bucket).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1), "cap_filters", ROTATIONS * FILTERS * listed.count())
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     cut = passes.join(shared, bucket).withColumn("blocks", blocks).withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
@@ -153,7 +161,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
     Returns ``id_col``, n_links (other rows linked directly) and component_id (smallest id
     reachable, itself included) for each row. Every link is verified in double precision; a
-    link at the threshold is missed about once in ten thousand. ids are integers, present and
+    link at the threshold is missed about once in 800 cases. ids are integers, present and
     unique. Vectors that are null, empty, zero or hold null or non-finite numbers, and rows with
     a null label, are linked with nothing, as are vectors of different lengths. Equal
     vectors are compared once. Other columns are ignored.
@@ -166,13 +174,13 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         F.when(usable, vector).alias("vector"),
     ).withColumns({"h1": F.xxhash64("vector"), "h2": F.xxhash64(F.lit(1), "vector")}), "vectors")
     same = stored(rows.where(F.col("label").isNotNull()).groupBy(*_KEY).agg(
-        F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")), "vectors")
+        F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")), "vectors", 16 * rows.count())
     found = stored(_links(same.select("node", "copies", "label", "vector"), threshold), "vector_links")
     labels = component_labels(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = stored(same.drop("vector").join(counts, "node", "left").join(labels.withColumnRenamed("label", "component"), "node", "left")
                     .select(*_KEY, "node", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                            F.coalesce("component", "node").alias("component_id")), "vector_links")
+                            F.coalesce("component", "node").alias("component_id")), "vector_links", same.count())
     return rows.drop("vector").join(groups, _KEY, "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"))

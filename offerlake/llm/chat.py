@@ -62,14 +62,14 @@ def _messages(rows: DataFrame, conv: str, message: str, parent: str, score: str,
     return all_rows.groupBy("node").agg(F.min("m").alias("m")).select("node", "m.*")
 
 
-def _jumps(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _jumps(messages: DataFrame, nodes: int) -> tuple[DataFrame, list[DataFrame]]:
     """Score and length of the path from each message to its root, and for each k the
     ancestors 2**k steps up."""
     links = messages.select("node", F.col("up").alias("to"), F.col("score").alias("gain"), F.lit(1).alias("turns"))
     known = messages.select(F.col("node").alias("to"), F.lit(True).alias("known"))
+    steps = []
     step = stored(links.join(known, "to", "left").select(
-        "node", F.when(F.col("known"), F.col("to")).alias("to"), "gain", "turns"), "reply_paths")
-    nodes, steps = step.count(), []
+        "node", F.when(F.col("known"), F.col("to")).alias("to"), "gain", "turns"), "reply_paths", nodes)
     while not (open_ := step.where(F.col("to").isNotNull())).isEmpty() and 2 ** len(steps) <= nodes:
         steps.append(open_.select("node", "to"))
         above = step.select(F.col("node").alias("to"), F.col("to").alias("next"), F.col("gain").alias("gain2"),
@@ -77,7 +77,7 @@ def _jumps(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         further = open_.join(above, "to").select(
             "node", F.col("next").alias("to"), (F.col("gain") + F.col("gain2")).alias("gain"),
             (F.col("turns") + F.col("turns2")).alias("turns"))
-        step = stored(further.unionByName(step.where(F.col("to").isNull())), "reply_paths")
+        step = stored(further.unionByName(step.where(F.col("to").isNull())), "reply_paths", nodes)
     return step.where(F.col("to").isNull()).drop("to"), steps
 
 
@@ -96,16 +96,17 @@ def format_conversations(rows: DataFrame, conv: str = "conv_id", message: str =
     no root and are left out. Other columns are ignored.
     """
     messages = stored(_messages(rows, conv, message, parent, score, role, text), "messages")
-    paths, steps = _jumps(messages)
+    nodes = messages.count()
+    paths, steps = _jumps(messages, nodes)
     replied = messages.select(F.col("up").alias("node")).where(F.col("node").isNotNull()).distinct()
     best = Window.partitionBy("node.conv").orderBy(F.desc("gain"), F.desc("turns"), "node.message")
     chosen = paths.join(replied, "node", "left_anti").withColumn("branch", F.row_number().over(best)).where(
         F.col("branch") <= branches)
 
-    on_path = stored(chosen.select("node", "branch", F.col("gain").alias("total"), F.col("turns").alias("pos")), "branches")
+    on_path = stored(chosen.select("node", "branch", F.col("gain").alias("total"), F.col("turns").alias("pos")), "branches", nodes)
     for k, step in enumerate(steps):
         up = on_path.join(step, "node").select(F.col("to").alias("node"), "branch", "total", (F.col("pos") - 2 ** k).alias("pos"))
-        on_path = stored(on_path.unionByName(up), "branches")
+        on_path = stored(on_path.unionByName(up), "branches", nodes * branches)
 
     body = template.escape(F.col("text"))
     turns = on_path.join(messages, "node").select(

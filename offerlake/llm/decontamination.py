@@ -35,10 +35,11 @@ def _around(tokens: Column, i: Column, reach: int) -> dict[str, Column]:
 def benchmark_anchors(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
     """term, item, before, after and width for the rarest word of every window of ``items``.
     An item shorter than ``window`` is one window; an item without words has none."""
-    tokens = stored(items.where(F.size("tokens") > 0).dropDuplicates(["item", "tokens"]), "benchmark_items")
-    vocabulary = stored(tokens.select(F.explode("tokens").alias("term")).distinct(), "benchmark_terms")
+    tokens = stored(items.where(F.size("tokens") > 0).dropDuplicates(["item", "tokens"]), "benchmark_items", items.count())
+    places = tokens.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0))).first()[0]
+    vocabulary = stored(tokens.select(F.explode("tokens").alias("term")).distinct(), "benchmark_terms", places)
     seen = docs.select(F.explode("tokens").alias("term")).join(vocabulary, "term")
-    counts = stored(seen.groupBy("term").agg(F.count(F.lit(1)).alias("n")), "benchmark_terms")
+    counts = stored(seen.groupBy("term").agg(F.count(F.lit(1)).alias("n")), "benchmark_terms", places)
 
     placed = tokens.select("item", "tokens", F.posexplode("tokens").alias("pos", "term"))
     common = placed.join(counts, "term", "left").groupBy("item", "tokens").agg(
@@ -53,7 +54,9 @@ def benchmark_anchors(items: DataFrame, docs: DataFrame, window: int) -> DataFra
     starts = F.sequence(F.lit(1), F.size("tokens") - F.col("width") + 1)
     picked = wide.select("item", "tokens", "width", F.explode(F.array_distinct(F.transform(starts, rarest))).alias("pos"))
     around = _around(F.col("tokens"), F.col("pos"), window - 1)
-    return picked.select(F.get("tokens", F.col("pos")).alias("term"), "item", "width", *[c.alias(n) for n, c in around.items()])
+    anchors = picked.select(
+        F.get("tokens", F.col("pos")).alias("term"), "item", "width", *[c.alias(n) for n, c in around.items()])
+    return stored(anchors, "benchmark_anchors", places)
 
 
 def _anchor_test(anchors: DataFrame):
@@ -121,7 +124,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     tokens = texts.select("id", version(F.col("text")).alias("version"), _words(F.col("text")).alias("tokens"))
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), _words(F.col(item_text_col)).alias("tokens"))
-    anchors = stored(benchmark_anchors(items, tokens, window), "benchmark_anchors")
+    anchors = benchmark_anchors(items, tokens, window)
     index = stored(positional_index(tokens, anchors, window), "positional_index")
 
     laid = index.select(*_DOC, F.inline("postings")).join(anchors, "term").select(

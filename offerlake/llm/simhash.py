@@ -130,7 +130,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tokens = docs.select(F.col(id_col).cast("long").alias("id"), version(text).alias("version"),
                          words(ascii_lower(text)).alias("tokens"))
     prints = stored(tokens.select("id", "version", fingerprint("tokens", shingle).alias("fingerprint")), "fingerprints")
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("node")), "fingerprints")
+    rows = prints.count()
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("node")), "fingerprints", rows)
     links = link_fingerprints(nodes.where(F.col("node").isNotNull()), radius)
     shared = prints.join(nodes, "fingerprint").where(F.col("id") != F.col("node"))
     repeated = prints.groupBy("id").agg(F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most")).where(
@@ -138,5 +139,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     through = shared.join(repeated, "id").select(F.col("id").alias("a"), F.col("node").alias("b"))
     labels = component_labels(links.unionByName(through)).withColumnRenamed("node", "tied")
     groups = stored(nodes.join(labels, F.col("node") == F.col("tied"), "left").select(
-        "fingerprint", F.coalesce("label", "node").alias("component_id")), "fingerprints")
+        "fingerprint", F.coalesce("label", "node").alias("component_id")), "fingerprints", rows)
     return prints.join(groups, "fingerprint").select(F.col("id").alias(id_col), "version", "fingerprint", "component_id")

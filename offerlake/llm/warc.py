@@ -217,7 +217,7 @@ def archive_records(pages: DataFrame, id_col: str = "page_id", uri_col: str = "u
                      "page_digests")
     long_ = digests.where(F.col("bytes") >= min_bytes)
     first = stored(long_.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
-                   .where(F.col("n") > 1), "page_digests")
+                   .where(F.col("n") > 1), "page_digests", digests.count())
     revisits = long_.join(first, "digest").where(F.col("id") != F.col("first")).select(
         F.col("id").alias("again"), "first")
     marked = rows.join(revisits, F.col("id") == F.col("again"), "left")
