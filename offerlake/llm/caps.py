@@ -31,6 +31,7 @@ WORDS = 512
 FILTERS = 15
 ROTATIONS = 4
 BLOCK = 2048
+_LEAST_DIMS = 16
 # Numbers in the vectors of one comparison task.
 _TASK = 1 << 21
 _KEY = ["label", "h1", "h2"]
@@ -55,7 +56,10 @@ def codebooks(dims: int, rotation: int) -> tuple[np.ndarray, np.ndarray, float]:
 
 def passed_filters(x: np.ndarray) -> list[np.ndarray]:
     """Sorted numbers of all filters that each unit vector passes. The best words of the first
-    half are tried in turn, each with the best of the second, until no pair can pass."""
+    half are tried in turn, each with the best of the second, until no pair can pass. Vectors too
+    short for that share one filter, which compares them all."""
+    if x.shape[1] < _LEAST_DIMS:
+        return [np.zeros(1, int)] * len(x)
     rows, codes = [np.zeros(0, int)], [np.zeros(0, int)]
     for rotation in range(ROTATIONS):
         one, two, least = codebooks(x.shape[1], rotation)
