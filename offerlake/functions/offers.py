@@ -64,6 +64,8 @@ def parse_published_at(text: Column | str) -> Column:
 
 
 def batch_label(ts: Column | str) -> Column:
-    """Run label 'yyyyMMdd_HHmmss' of a run start time."""
+    """Run label 'yyyyMMdd_HHmmss' of a run start time, read off its text: formatting a
+    zone-less time would shift hours that the session's time zone skips."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(c, "yyyyMMdd_HHmmss")
+    wall = F.substring(c.cast("timestamp_ntz").cast("string"), 1, 19)
+    return F.translate(wall, " -:", "_")

@@ -167,7 +167,3 @@ def alert_delivery_stats(receipts: DataFrame) -> DataFrame:
         "timeouts", "offers",
         (F.col("delivered") / F.col("attempts")).cast("double").alias("success_rate"),
     )
-
-
-def missing_as_null(rows: DataFrame, columns) -> DataFrame:
-    return rows.select(*[missing_to_null(c).alias(c) if c in columns else F.col(c) for c in rows.columns])

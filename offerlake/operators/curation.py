@@ -36,11 +36,6 @@ SILVER_NAMES = {
 SILVER_COLUMNS = list(SILVER_NAMES.values())
 
 
-def tag_offer_skills(harmonized: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Adds ``skills``: vocabulary terms found as whole words in title or description."""
-    text = search_text(F.col("title"), F.col("description"))
-    return harmonized.withColumn("skills", tag_skills(text, rules.skills))
-
 
 def curate(harmonized: DataFrame, keys: list[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Screened-in records with skills and a resolved link, keyed by ``keys``.

@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.storage import stored
+
 HOLDOUT_PERCENT = 20
 
 
@@ -28,6 +30,7 @@ def predict_work_study_flag(harmonized: DataFrame, features: int = 1 << 18) -> D
     rows = harmonized.select(
         "file_name", "pos", "offer_id", "is_foreign", "is_work_study", text.alias("text"), held_out().alias("holdout")
     )
+    rows = stored(rows, "labelled_offers")
     labelled = rows.where(~F.col("is_foreign") & F.col("is_work_study").isNotNull())
     train = labelled.where(~F.col("holdout")).withColumn("label", F.col("is_work_study").cast("double"))
     targets = rows.where(F.col("is_foreign") | (F.col("holdout") & ~F.col("is_foreign") & F.col("is_work_study").isNotNull()))

@@ -64,9 +64,6 @@ def screen_condition(rules: Rules = DEFAULT_RULES) -> Column:
     return reduce(lambda a, b: a & b, [r(rules) for r in RULES])
 
 
-def apply_rule(harmonized: DataFrame, rule, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return harmonized.where(rule(rules))
-
 
 def screen_offers(harmonized: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Records with an offer id that pass all seven rules."""

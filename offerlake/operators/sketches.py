@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.offers import parse_published_at
@@ -20,16 +20,12 @@ def heavy_employers(rows: DataFrame, share: float = 0.01) -> DataFrame:
     """Employers holding at least ``share`` of all rows, with their row counts.
 
     Counts are exact: one aggregation whose map-side partial combine already
-    collapses a hot employer, so no sketch error needs to be paid. The total comes
-    from the same aggregated rows (one per employer) instead of a second scan.
+    collapses a hot employer, so no sketch error needs to be paid.
     """
+    least = rows.count() * share
     named = rows.select(missing_to_null("nom_entreprise").alias("employer"))
     counts = named.groupBy("employer").agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
-    with_total = counts.withColumn("_total", total)
-    return with_total.where(F.col("employer").isNotNull() & (F.col("rows") >= F.col("_total") * share)).select(
-        "employer", "rows"
-    )
+    return counts.where(F.col("employer").isNotNull() & (F.col("rows") >= least))
 
 
 def publication_delay_quantiles(records: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:

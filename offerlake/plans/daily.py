@@ -2,43 +2,39 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators import curation, harmonize, upsert
 from offerlake.plans.catalog import table
 from offerlake.plans.extraction import last_records
-from offerlake.plans.gold import write_table_snapshot
+from offerlake.plans.gold import publish_gold
 from offerlake.sources import bronze
-from offerlake.sources.silver import write_snapshot
 from offerlake.storage import run_dir
 
 
-def run_daily_refresh(spark: SparkSession, tables_dir: str, out: str | None = None,
-                      run_ts: _dt.datetime | None = None) -> DataFrame:
-    """Land the last record per key and run, curate them, fold them into the table.
+def run_daily_refresh(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Land the last record per key and run, curate them, and bring Gold up to date: alert
+    outbox, offers table, reports, star schema, checks and counts. Returns the table.
 
-    Sources are independent: a source without successful responses lands nothing
-    and the others go on. New ids are inserted at their run's start time; versions
-    are ordered by (run start, source and request, position).
+    Sources are independent: a source without successful responses lands nothing and the
+    others go on. New ids are inserted at their run's start time; versions are ordered by
+    (run start, source and request, position). Outputs are filed under the newest landed run,
+    so repeating a run over the same responses replaces them and adds nothing.
     """
     out = out or run_dir(spark, "daily")
-    run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    label = run_ts.strftime("%Y%m%d_%H%M%S")
-
     bronze.write_bronze_batches(last_records(table(spark, tables_dir, "api_responses")), f"{out}/bronze")
     landed = bronze.read_bronze_batches(spark, f"{out}/bronze")
+    label = landed.agg(F.max("batch_id")).first()[0] or "none"
     elements = landed.select(
         F.concat_ws("/", "source", F.format_string("%06d", "request_no")).alias("file_name"),
         F.col("batch_ts").alias("modified_at"),
         "pos",
         F.parse_json("record").alias("element"),
     )
-    curated = curation.curate(harmonize.harmonize_fields(elements), ["file_name", "modified_at", "pos"])
-    write_snapshot(curated.withColumn("batch_id", F.lit(label)), f"{out}/silver")
-    snapshot = spark.read.parquet(f"{out}/silver").where(F.col("batch_id") == label)
-    versions = upsert.batch_from_curated(snapshot, F.col("modified_at"))
-    folded = upsert.upsert_offers(upsert.table_from_stored(table(spark, tables_dir, "stored_offers")), versions)
-    return write_table_snapshot(spark, folded, f"{out}/offers/snapshot={label}")
+    keys = ["file_name", "modified_at", "pos"]
+    curated = curation.curate(harmonize.harmonize_fields(elements), keys)
+    curated.write.mode("overwrite").parquet(f"{out}/silver/batch_id={label}")
+    snapshot = spark.read.schema(curated.schema).parquet(f"{out}/silver/batch_id={label}")
+    rows = curation.project_silver(snapshot, keys).withColumn("row_no", F.struct(*keys)).drop(*keys)
+    return publish_gold(spark, tables_dir, rows, upsert.batch_from_curated(snapshot, F.col("modified_at")), label, out)[0]

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as _dt
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.functions.offers import classify_zone as classify_zone_col
+from offerlake.functions.offers import batch_label, classify_zone as classify_zone_col
 from offerlake.functions.offers import parse_published_at as parse_published_at_col
 from offerlake.functions.offers import resolve_url as resolve_url_col
 from offerlake.functions.text import join_skills, missing_to_null
@@ -15,7 +16,7 @@ from offerlake.operators import alerts, marts, reports, upsert
 from offerlake.operators.dedup import dedup_keep_first as keep_first
 from offerlake.plans.catalog import table
 from offerlake.sources import silver
-from offerlake.storage import run_dir
+from offerlake.storage import run_dir, work_root
 
 
 def _snapshots(spark, tables_dir):
@@ -110,7 +111,10 @@ def latest_created_at(snapshots: DataFrame) -> _dt.datetime | None:
 
 
 def _run_ts(snapshots: DataFrame, run_ts):
-    return F.lit(run_ts if run_ts is not None else latest_created_at(snapshots)).cast("timestamp_ntz")
+    """The load time as a column. It goes through text, as a datetime literal would be read
+    in the session's time zone."""
+    at = run_ts if run_ts is not None else latest_created_at(snapshots)
+    return F.lit(at and at.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def new_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,13 +126,25 @@ def new_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_offers(spark: SparkSession, tables_dir: str, run_ts: _dt.datetime | None = None,
                   out: str | None = None) -> DataFrame:
-    """Every snapshot's data rows folded into the stored table, written as a new snapshot."""
+    """Every snapshot's data rows folded into the stored table, written as a new snapshot with
+    its row counts beside it."""
     snaps = _snapshots(spark, tables_dir)
-    table_rows = upsert.table_from_stored(_stored(spark, tables_dir))
+    stored = _stored(spark, tables_dir)
+    table_rows = upsert.table_from_stored(stored)
     batch = upsert.batch_from_silver(silver.data_rows(snaps), _run_ts(snaps, run_ts))
     folded = upsert.upsert_offers(table_rows, batch)
     out = out or run_dir(spark, "offers_table")
-    return write_table_snapshot(spark, folded, f"{out}/snapshot=upsert")
+    new_table = write_table_snapshot(spark, folded, f"{out}/snapshot=upsert")
+    write_counts(stored, new_table, f"{out}/run_counts")
+    return new_table
+
+
+def write_counts(before: DataFrame, after: DataFrame, path: str) -> None:
+    """Rows of the table before and after a run, and the difference."""
+    counts = after.sparkSession.createDataFrame(
+        [(before.count(), after.count())], "table_before bigint, table_after bigint"
+    ).withColumn("inserted", F.col("table_after") - F.col("table_before"))
+    counts.write.mode("overwrite").parquet(path)
 
 
 def write_table_snapshot(spark: SparkSession, folded: DataFrame, path: str) -> DataFrame:
@@ -156,57 +172,63 @@ def alert_outbox(latest_rows: DataFrame, stored_ids: DataFrame, ledger: DataFram
 
 
 def send_new_offer_alerts(spark: SparkSession, tables_dir: str, channels=None, out: str | None = None) -> DataFrame:
-    """Write the outbox of new-offer messages; a second run over the same input adds nothing."""
-    out = out or run_dir(spark, "outbox")
+    """Write the messages for offers new in the latest snapshot to the outbox; returns them.
+
+    The outbox keeps one place across runs unless ``out`` names another. Each snapshot has
+    its own part, which a repeated run replaces.
+    """
+    out = out or f"{work_root(spark)}/offerlake/outbox"
     snaps = _snapshots(spark, tables_dir)
     latest = silver.latest_snapshot_rows(snaps)
     batch_id = snaps.agg(F.max_by("snapshot_file", F.struct("created_at", "snapshot_file"))).first()[0]
     outbox = alert_outbox(latest, _stored(spark, tables_dir), table(spark, tables_dir, "alert_ledger"), channels)
-    write_outbox(outbox, out, batch_id or "none")
-    return spark.read.parquet(out).select("offer_id", "channel", "message")
-
-
-def write_outbox(outbox: DataFrame, path: str, batch_id: str) -> None:
-    """Outbox rows under their batch id; a replayed batch replaces its own rows."""
-    (
-        outbox.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    return write_outbox(outbox, out, batch_id or "none")
+
+
+def write_outbox(outbox: DataFrame, path: str, batch_id: str) -> DataFrame:
+    """Outbox rows under their batch id, as written; a repeated batch replaces its own rows,
+    also when none are left to send."""
+    part = f"{path}/batch_id={quote(batch_id, safe='')}"
+    outbox.select("offer_id", "channel", "message").write.mode("overwrite").parquet(part)
+    return outbox.sparkSession.read.schema("offer_id string, channel string, message string").parquet(part)
 
 
 def build_gold(spark: SparkSession, tables_dir: str, run_ts: _dt.datetime | None = None,
                out: str | None = None, channels=None) -> DataFrame:
-    """Silver to Gold for the newest snapshot; returns the new offers table.
+    """Silver to Gold for the newest snapshot; returns the new offers table."""
+    return refresh_gold(spark, tables_dir, run_ts, out, channels)[0]
 
-    Order of effects: new offers are listed against the table before the upsert;
-    the alert outbox is written; the new table is written as a new snapshot; report
-    views are published; fact and dimension tables are rebuilt; the six key checks
-    and the run counts are written beside them.
-    """
-    out = out or run_dir(spark, "gold")
+
+def refresh_gold(spark: SparkSession, tables_dir: str, run_ts: _dt.datetime | None = None,
+                 out: str | None = None, channels=None) -> tuple[DataFrame, DataFrame]:
+    """Silver to Gold for the newest snapshot; returns the new offers table and the report of
+    the six key checks."""
     snaps = _snapshots(spark, tables_dir)
-    stored = _stored(spark, tables_dir)
-    ledger = table(spark, tables_dir, "alert_ledger")
     latest = silver.latest_snapshot_rows(snaps)
     ts = _run_ts(snaps, run_ts)
+    label = spark.range(1).select(batch_label(ts)).first()[0] or "none"
+    return publish_gold(spark, tables_dir, latest, upsert.batch_from_silver(latest, ts), label,
+                        out or run_dir(spark, "gold"), channels)
 
-    outbox = alert_outbox(latest, stored, ledger, channels)
-    batch_label = F.date_format(ts, "yyyyMMdd_HHmmss")
-    label = spark.range(1).select(batch_label).first()[0] or "none"
-    write_outbox(outbox, f"{out}/outbox", label)
 
-    folded = upsert.upsert_offers(upsert.table_from_stored(stored), upsert.batch_from_silver(latest, ts))
-    new_table = write_table_snapshot(spark, folded, f"{out}/offers/snapshot={label}")
-    publish_models(spark, table_to_stored(new_table), f"{out}/marts")
+def publish_gold(spark: SparkSession, tables_dir: str, latest: DataFrame, versions: DataFrame, label: str,
+                 out: str, channels=None) -> tuple[DataFrame, DataFrame]:
+    """Brings everything behind the offers table up to date with a batch.
 
-    counts = spark.createDataFrame(
-        [(stored.count(), new_table.count())], "table_before bigint, table_after bigint"
-    ).withColumn("inserted", F.col("table_after") - F.col("table_before"))
-    counts.write.mode("overwrite").parquet(f"{out}/run_counts")
-    return new_table
+    ``latest`` holds the batch as Silver rows, ``versions`` as table versions. Order of
+    effects: new offers are listed against the table before the upsert and their alert
+    outbox is written; the new table is written as a new snapshot; report views are
+    published; fact and dimension tables are rebuilt; the six key checks and the run counts
+    are written beside them. A repeated run under the same label replaces its outputs.
+    """
+    stored = _stored(spark, tables_dir)
+    outbox = alert_outbox(latest, stored, table(spark, tables_dir, "alert_ledger"), channels)
+    write_outbox(outbox, f"{out}/outbox", label)
+    folded = upsert.upsert_offers(upsert.table_from_stored(stored), versions)
+    new_table = write_table_snapshot(spark, folded, f"{out}/offers/snapshot={label}")
+    report = publish_models(spark, table_to_stored(new_table), f"{out}/marts")
+    write_counts(stored, new_table, f"{out}/run_counts")
+    return new_table, report
 
 
 def publish_models(spark: SparkSession, stored_form: DataFrame, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators import alerts, dashboard, reports
 from offerlake.plans.catalog import table
+from offerlake.storage import path_exists, run_dir
 
 
 def _stored(spark, tables_dir):
@@ -80,8 +81,20 @@ def _receipts(spark, tables_dir):
     return table(spark, tables_dir, "delivery_receipts")
 
 
-def record_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alerts.record_alerts(_ledger(spark, tables_dir), _receipts(spark, tables_dir))
+def record_alerts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Append newly delivered pairs to the ledger and return it, one row per pair.
+
+    The ledger is the given table and the additions under ``out``; a second run finds its
+    pairs there and adds nothing. An unreadable ledger is an error, not an empty one.
+    """
+    out = out or run_dir(spark, "ledger")
+    given, receipts = _ledger(spark, tables_dir), _receipts(spark, tables_dir)
+    ledger = given
+    if path_exists(spark, out):
+        ledger = given.unionByName(spark.read.schema(given.schema).parquet(out))
+    added = alerts.new_ledger_pairs(ledger, receipts).withColumnRenamed("offer_id", "id_offre")
+    added.write.mode("append").parquet(out)
+    return alerts.record_alerts(given.unionByName(spark.read.schema(given.schema).parquet(out)), receipts)
 
 
 def retry_failed_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

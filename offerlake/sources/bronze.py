@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions import json as J
-from offerlake.functions.offers import batch_label
 
 
 def parsed_files(bronze_files: DataFrame) -> DataFrame:
@@ -56,6 +55,9 @@ def quarantine_corrupt(bronze_files: DataFrame) -> DataFrame:
     )
 
 
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
 def write_bronze_batches(records: DataFrame, path: str) -> None:
     """Store de-duplicated records as JSON lines, one folder per source and batch_id.
 
@@ -66,10 +68,11 @@ def write_bronze_batches(records: DataFrame, path: str) -> None:
     """
     (
         records.select("source", "batch_id", "batch_ts", "record_key", "request_no", "pos", "record")
-        .repartition("source", "batch_id")
+        .hint("rebalance", "source", "batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source", "batch_id")
+        .option("timestampNTZFormat", _TIME_FORMAT)
         .json(path)
     )
 
@@ -82,8 +85,4 @@ BATCH_SCHEMA = (
 
 def read_bronze_batches(spark, path: str) -> DataFrame:
     """Batches written by :func:`write_bronze_batches`, line-split so reads parallelise."""
-    return spark.read.schema(BATCH_SCHEMA).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
-
-
-def with_batch_id(df: DataFrame) -> DataFrame:
-    return df.withColumn("batch_id", batch_label(F.col("batch_ts")))
+    return spark.read.schema(BATCH_SCHEMA).option("timestampNTZFormat", _TIME_FORMAT).json(path)

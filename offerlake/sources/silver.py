@@ -20,28 +20,23 @@ def data_rows(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("row_no").isNotNull())
 
 
-def latest_snapshot_file(snapshots: DataFrame) -> DataFrame:
-    """One row: the newest snapshot (greatest created_at, then greatest file name)."""
-    return snapshots.select(
-        F.max_by("snapshot_file", F.struct("created_at", "snapshot_file")).alias("snapshot_file")
-    )
-
-
-def read_latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Data rows of the newest snapshot only; a header-only newest file gives no rows.
+def latest_snapshot_rows(snapshots: DataFrame) -> DataFrame:
+    """Data rows of the newest snapshot only (greatest created_at, then greatest file name);
+    a header-only newest file gives no rows.
 
-    The newest file is found by a global aggregate whose single-row result is
-    broadcast to a semi join, so the scan is filtered without a shuffle.
+    The newest snapshot is looked up first, so that the scan filters on plain values and
+    skips older files.
     """
-    latest = latest_snapshot_file(snapshots)
-    rows = data_rows(snapshots).join(F.broadcast(latest), "snapshot_file", "left_semi")
-    return rows.select("row_no", *SILVER_COLUMNS)
+    newest = snapshots.select(F.max(F.struct("created_at", "snapshot_file")).alias("s")).select(
+        F.col("s.created_at").cast("string"), "s.snapshot_file").first()
+    created_at, snapshot_file = newest
+    return data_rows(snapshots).where(
+        (F.col("created_at") == F.lit(created_at).cast("timestamp_ntz")) & (F.col("snapshot_file") == snapshot_file))
 
 
-def latest_snapshot_rows(snapshots: DataFrame) -> DataFrame:
-    """As :func:`read_latest_snapshot`, keeping snapshot_file and created_at."""
-    latest = latest_snapshot_file(snapshots)
-    return data_rows(snapshots).join(F.broadcast(latest), "snapshot_file", "left_semi")
+def read_latest_snapshot(snapshots: DataFrame) -> DataFrame:
+    """The newest snapshot's rows as stored, without file name and time."""
+    return latest_snapshot_rows(snapshots).select("row_no", *SILVER_COLUMNS)
 
 
 def with_missing_as_null(df: DataFrame, columns=SILVER_COLUMNS) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.functions import json as J
-from offerlake.sources import bronze, responses
+from offerlake.sources import responses
 from offerlake.storage import run_dir
 from offerlake.streaming.common import run_to_end, stream_table
+from offerlake.streaming.load import run_incremental_load
 
 
 def unwrap_stream(landed: DataFrame) -> DataFrame:
@@ -48,11 +49,7 @@ def stream_unwrap_responses(spark: SparkSession, tables_dir: str, out: str | Non
 def stream_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Unreadable Bronze files, reported as they land; readable ones go on to the load."""
     out = out or run_dir(spark, "stream_quarantine")
-    files = stream_table(spark, tables_dir, "bronze_files")
-    writer = bronze.quarantine_corrupt(files).writeStream.format("parquet").option(
-        "path", f"{out}/quarantine"
-    ).outputMode("append")
-    run_to_end(writer, f"{out}/checkpoint")
+    run_incremental_load(spark, tables_dir, out)
     return spark.read.schema("file_name string, modified_at timestamp_ntz, reason string").parquet(
         f"{out}/quarantine"
     )
