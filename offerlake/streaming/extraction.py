@@ -50,6 +50,5 @@ def stream_quarantine(spark: SparkSession, tables_dir: str, out: str | None = No
     """Unreadable Bronze files, reported as they land; readable ones go on to the load."""
     out = out or run_dir(spark, "stream_quarantine")
     run_incremental_load(spark, tables_dir, out)
-    return spark.read.schema("file_name string, modified_at timestamp_ntz, reason string").parquet(
-        f"{out}/quarantine"
-    )
+    columns = "file_name string, modified_at timestamp_ntz, reason string"
+    return spark.read.schema(columns).parquet(f"{out}/quarantine").drop("batch_id")
