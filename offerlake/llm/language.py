@@ -120,7 +120,7 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     """Learns from all rows with a text and a language.
 
     Document frequencies come from every text. The weights are fitted on at most ``sample`` whole
-    texts of each language, chosen by hash, a fifth of which set the temperature; this is all
+    different texts of each language, chosen by hash, a fifth of which set the temperature; this is all
     that reaches the driver. Ties and repeated rows are harmless, and other columns are ignored.
     """
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
@@ -132,8 +132,13 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     idf = np.zeros(FEATURES)
     idf[seen.index.to_numpy(int)] = np.log((1 + total) / (1 + seen.to_numpy())) + 1
 
+    drawn = labelled.withColumn("draw", F.xxhash64("text"))
+    # Drawing twice the sample by hash first leaves few rows to rank, however many there are.
+    sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")).collect()
+    share = F.coalesce(*[F.when(F.col("lang") == r["lang"], 2 * sample / r["texts"]) for r in sizes], F.lit(0.0))
+    few = drawn.where(F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53)) < share).dropDuplicates(["lang", "draw"])
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = labelled.withColumn("draw", F.xxhash64("text")).withColumn("nth", nth).where(F.col("nth") <= sample)
+    drawn = few.withColumn("nth", nth).where(F.col("nth") <= sample)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
