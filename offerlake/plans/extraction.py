@@ -35,7 +35,8 @@ def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs (source, batch_ts) with their label and number of distinct responses."""
-    distinct = responses.distinct_responses(_responses(spark, tables_dir))
+    distinct = _responses(spark, tables_dir).select(
+        "source", "batch_ts", "request_no", "status", F.sha2("body", 256)).distinct()
     runs = distinct.groupBy("source", "batch_ts").agg(F.count(F.lit(1)).alias("responses"))
     return runs.select("source", "batch_ts", batch_label("batch_ts").alias("batch_id"), "responses")
 
