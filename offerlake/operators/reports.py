@@ -46,9 +46,10 @@ def top_skills(stored: DataFrame, k: int = 10) -> DataFrame:
 
 def skill_demand_by_zone(stored: DataFrame) -> DataFrame:
     counts = skill_occurrences(stored).groupBy("zone", "skill").agg(F.count(F.lit(1)).alias("offers"))
-    return small_rank(
-        counts, [F.col("offers").desc(), F.col("skill").asc()], partition=["zone"]
-    ).withColumn("rank", F.col("rank").cast("int"))
+    ranked = global_rank(counts, [F.col("zone").asc(), F.col("offers").desc(), F.col("skill").asc()], "place")
+    starts = ranked.groupBy(F.col("zone").alias("group")).agg(F.min("place").alias("start"))
+    return ranked.join(starts, F.col("zone").eqNullSafe(F.col("group"))).select(
+        "zone", "skill", "offers", (F.col("place") - F.col("start") + 1).cast("int").alias("rank"))
 
 
 def offers_by_zone(stored: DataFrame) -> DataFrame:

@@ -120,4 +120,4 @@ def test_sketches_within_bounds(spark, data_root):
     assert n > 0
     for level, value in q.items():
         rank = sum(x <= value for x in delays)
-        assert abs(rank - level * n) <= 0.02 * n + 1
+        assert abs(rank - level * n) <= 0.01 * n + 1
