@@ -30,6 +30,8 @@ WORDS = 512
 # At cosine 0.93, two vectors share one with a probability of 0.9987.
 FILTERS = 15
 ROTATIONS = 4
+# Less similar vectors would share a filter less often.
+LEAST_THRESHOLD = 0.93
 BLOCK = 2048
 _LEAST_DIMS = 16
 # Numbers in the vectors of one comparison task.
@@ -165,11 +167,14 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
     Returns ``id_col``, n_links (other rows linked directly) and component_id (smallest id
     reachable, itself included) for each row. Every link is verified in double precision; a
-    link at the threshold is missed about once in 800 cases. ids are integers, present and
+    link at 0.93 is missed about once in 800 cases, closer ones less often. A lower ``threshold``
+    raises ValueError, as more links would be missed. ids are integers, present and
     unique. Vectors that are null, empty, zero or hold null or non-finite numbers, and rows with
     a null label, are linked with nothing, as are vectors of different lengths. Equal
     vectors are compared once. Other columns are ignored.
     """
+    if threshold < LEAST_THRESHOLD:
+        raise ValueError(f"threshold {threshold} is below {LEAST_THRESHOLD}, the least that the filters are made for")
     vector = F.col(vector_col).cast("array<double>")
     sound = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     usable = F.coalesce(sound & F.col(label_col).isNotNull(), F.lit(False))

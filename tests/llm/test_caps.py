@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from offerlake.llm import caps
 from offerlake.llm.caps import near_duplicate_vectors
@@ -42,3 +43,8 @@ def test_links_and_groups_equal_all_pairs(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_refuses_thresholds_that_would_lose_links(spark):
+    with pytest.raises(ValueError, match="below 0.93"):
+        near_duplicate_vectors(spark.createDataFrame([], SCHEMA), threshold=0.8)
