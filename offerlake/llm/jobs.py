@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerlake.llm import caps, chat, decontamination, language, lines, mixing, sharding, simhash, suffix_tree, warc
+from offerlake.llm import (
+    caps, chat, decontamination, divergence, language, lines, mixing, phrases, sharding, simhash, suffix_tree, warc,
+)
 from offerlake.llm.text import word_count
 from offerlake.plans.catalog import table
 from offerlake.storage import run_dir
@@ -123,3 +125,14 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", (_fold(7) != 2).alias("train"))
     return suffix_tree.score_texts(docs, "train").withColumn("held_out", _fold(7) == 2).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that belong together most, for each language."""
+    return phrases.mine_phrases(table(spark, tables_dir, "documents"))
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the wording of each source is from the others of its language, and its own terms."""
+    return divergence.source_divergence(table(spark, tables_dir, "documents")).select(
+        "lang", "source", "part", "item", "value", "rank")
