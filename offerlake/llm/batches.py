@@ -42,7 +42,7 @@ class Words:
     Bytes above 127 must not be separators, so that characters stay whole. A-Z are lower-cased.
 
     ``data`` has all words, each followed by a space; word i lies between ``at[i]`` and ``at[i + 1]``.
-    ``text`` is the row each word comes from; ``start`` and ``end`` are its places in ``source``.
+    ``text`` is the row each word comes from, and ``start`` its place in ``source``.
     """
 
     def __init__(self, texts: pa.Array, separators: np.ndarray):
@@ -56,12 +56,11 @@ class Words:
         after = ~inside
         after[1:] &= inside[:-1]
         after[:1] = False
-        self.end = np.flatnonzero(after)
         self.text = np.searchsorted(offsets, self.start, "right") - 1
         kept = _LOWER[self.source]
         kept[after] = 32
         self.data = kept[inside | after]
-        self.at = np.concatenate([[0], np.cumsum(self.end - self.start + 1)])
+        self.at = np.concatenate([[0], np.cumsum(after.nonzero()[0] - self.start + 1)])
 
     def __len__(self) -> int:
         return len(self.start)

@@ -23,7 +23,7 @@ from offerlake.llm.batches import Words, byte_set, slices
 from offerlake.storage import stored
 
 # Text bytes counted at once, and pairs of a node and an ancestor evaluated at once.
-_SLICE = 1 << 24
+_SLICE = 1 << 23
 _PAIRS = 1 << 20
 # Terms consist of ASCII letters and of all characters beyond ASCII.
 _BREAKS = byte_set((0, 64), (91, 96), (123, 127))
@@ -36,17 +36,19 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, names = words.encode()
         if not len(number):
             continue
-        group = batch["group"].dictionary_encode()
+        lang, source = batch["lang"].dictionary_encode(), batch["source"].dictionary_encode()
+        group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
         in_text, n = np.unique(words.text * len(names) + number, return_counts=True)
         text, term = np.divmod(in_text, len(names))
-        keys, at, docs = np.unique(group.indices.to_numpy()[text].astype(np.int64) * len(names) + term,
-                                   return_inverse=True, return_counts=True)
+        keys, at, docs = np.unique(group[text] * len(names) + term, return_inverse=True, return_counts=True)
         total = np.zeros(len(keys), np.int64)
         np.add.at(total, at, n)
-        where, term = np.divmod(keys, len(names))
+        group, term = np.divmod(keys, len(names))
+        where, one = np.divmod(group, len(source.dictionary))
         yield pa.RecordBatch.from_arrays(
-            [group.dictionary.take(pa.array(where)), pc.utf8_rtrim(names, " ").cast(pa.string()).take(pa.array(term)),
-             pa.array(total), pa.array(docs)], ["group", "term", "n", "docs"])
+            [lang.dictionary.take(pa.array(where)), source.dictionary.take(pa.array(one)),
+             pc.utf8_rtrim(names, " ").cast(pa.string()).take(pa.array(term)), pa.array(total), pa.array(docs)],
+            ["lang", "source", "term", "n", "docs"])
 
 
 def distance(p, q):
@@ -64,12 +66,8 @@ def _share(n: Column, total: Column, terms: Column) -> Column:
 
 def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     """lang, term, source, n and in_lang (n of all sources), for terms in ``min_docs`` documents of the language."""
-    named = docs.select(F.struct("lang", "source").alias("group"), "text")
-    keyed = named.select(F.to_json("group").alias("group"), "text")
-    counted = keyed.mapInArrow(_count_terms, "group string, term string, n long, docs long")
-    counted = counted.groupBy("group", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    group = F.from_json("group", "lang string, source string")
-    by_source = counted.select(group.alias("g"), "term", "n", "docs").select("g.*", "term", "n", "docs")
+    counted = docs.mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
+    by_source = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     rows = by_source.groupBy("lang", "term").agg(
         F.collect_list(F.struct("source", "n")).alias("items"), F.sum("n").alias("in_lang"), F.sum("docs").alias("docs"))
     return rows.where(F.col("docs") >= min_docs).select("lang", "term", "in_lang", F.inline("items"))

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from offerlake.llm.batches import Words, byte_set, joined, slices
 from offerlake.storage import stored
 
-# Text bytes handled at once, and the average number of words between two triggers.
-_SLICE = 1 << 24
+# Text bytes handled at once, when cutting and when counting, and the average number of words between two triggers.
+_CUT = 1 << 22
+_COUNT = 1 << 23
 _SPACING = 16
 # Words end at blanks; pieces, which no phrase crosses, at these marks and at line ends.
 _MARKS = byte_set(*[(ord(c), ord(c)) for c in ".,;:!?"], (10, 13))
@@ -36,12 +37,12 @@ def _chunks(overlap: int):
     """Cuts texts into chunks that share ``overlap`` words with the next."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _SLICE):
+        for batch in slices(batches, "text", _CUT):
             words = Words(batch["text"], _BREAKS)
             n = len(words)
             if not n:
                 continue
-            marks = np.concatenate([[0], np.cumsum(_MARKS[words.source])])
+            marks = np.append(np.int32(0), np.cumsum(_MARKS[words.source], dtype=np.int32))
             piece = marks[words.start]  # Every text ends with a line feed, so pieces of two texts differ.
             window = np.add.reduceat(_BYTES[words.data], words.at[:-1], dtype=np.uint32).astype(np.uint64)
             for _ in range(overlap - 1):
@@ -68,7 +69,7 @@ def _runs(longest: int):
     """Counts the runs of up to ``longest`` words in chunks; the empty run counts all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "chunk", _SLICE):
+        for batch in slices(batches, "chunk", _COUNT):
             words = Words(batch["chunk"], _SPACE)
             number, names = words.encode()
             chunk = words.text
