@@ -21,14 +21,22 @@ def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """The batches, cut so that the texts of ``column`` take about ``size`` bytes in each part. One text
-    is never cut."""
+    """The same rows in batches whose texts of ``column`` take about ``size`` bytes. One text is never cut."""
+    held, held_bytes = [], 0
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(lengths, dtype=np.int64) // size
-        starts = np.flatnonzero(np.diff(part, prepend=-1))
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield batch.slice(start, end - start)
+        total = held_bytes + np.cumsum(lengths, dtype=np.int64)
+        ends = np.flatnonzero(np.diff(total // size, prepend=0)) + 1
+        for start, end in zip([0, *ends], ends):
+            yield pa.Table.from_batches([*held, batch.slice(start, end - start)]).combine_chunks().to_batches()[0]
+            held = []
+            pa.default_memory_pool().release_unused()
+        start = ends[-1] if len(ends) else 0
+        if start < len(batch):
+            held.append(batch.slice(start))
+        held_bytes = int(total[-1] % size) if len(total) else held_bytes
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
 def joined(left: pa.Array, right: pa.Array | str, separator: str) -> pa.Array:

@@ -22,8 +22,8 @@ from offerlake.llm.batches import Words, byte_set, joined, slices
 from offerlake.storage import stored
 
 # Text bytes handled at once, when cutting and when counting, and the average number of words between two triggers.
-_CUT = 1 << 22
-_COUNT = 1 << 23
+_CUT = 1 << 21
+_COUNT = 1 << 22
 _SPACING = 16
 # Words end at blanks; pieces, which no phrase crosses, at these marks and at line ends.
 _MARKS = byte_set(*[(ord(c), ord(c)) for c in ".,;:!?"], (10, 13))
