@@ -12,11 +12,11 @@ from offerlake.functions.offers import batch_label, classify_zone as classify_zo
 from offerlake.functions.offers import parse_published_at as parse_published_at_col
 from offerlake.functions.offers import resolve_url as resolve_url_col
 from offerlake.functions.text import join_skills, missing_to_null
-from offerlake.operators import alerts, marts, reports, upsert
+from offerlake.operators import alerts, changes, marts, reports, upsert
 from offerlake.operators.dedup import dedup_keep_first as keep_first
 from offerlake.plans.catalog import table
 from offerlake.sources import silver
-from offerlake.storage import run_dir, work_root
+from offerlake.storage import run_dir, stored, work_root
 
 
 def _snapshots(spark, tables_dir):
@@ -249,6 +249,30 @@ def publish_models(spark: SparkSession, stored_form: DataFrame, path: str) -> Da
     return spark.read.parquet(f"{path}/quality_report")
 
 
+def refresh_reports(spark: SparkSession, tables_dir: str, previous: DataFrame | None = None,
+                    out: str | None = None) -> DataFrame:
+    """Brings the zone, employer and skill reports up to date with the newest snapshot.
+
+    Returns before, after and change for each name. ``previous`` holds the counts before the load (report, name,
+    offers), as this job writes them; without it the stored offers are counted once. The load itself is
+    followed through the old and new rows of its own offers. The three refreshed reports are written as
+    tables, one folder each.
+    """
+    snaps = _snapshots(spark, tables_dir)
+    before = upsert.table_from_stored(_stored(spark, tables_dir))
+    versions = stored(upsert.batch_from_silver(silver.latest_snapshot_rows(snaps), _run_ts(snaps, None)), "versions")
+    touched = stored(before.join(versions.select("offer_id").distinct(), "offer_id", "left_semi"), "touched_offers")
+    changed = changes.count_changes(touched, upsert.upsert_offers(touched, versions))
+    counts = previous if previous is not None else changes.count_entries(before)
+    out = out or run_dir(spark, "reports")
+    changes.apply_changes(counts, changed).write.partitionBy("report").parquet(f"{out}/changes")
+    refreshed = spark.read.schema("name string, before long, after long, change long, report string").parquet(f"{out}/changes")
+    for report in ("zone", "employer", "skill"):
+        kept = refreshed.where((F.col("report") == report) & (F.col("after") > 0))
+        kept.select("report", "name", F.col("after").alias("offers")).write.parquet(f"{out}/{report}")
+    return refreshed.select("report", "name", "before", "after", "change")
+
+
 def pending_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = new_offers(spark, tables_dir)
     return alerts.pending_alerts(new, table(spark, tables_dir, "alert_ledger")).select("offer_id", "row_no")

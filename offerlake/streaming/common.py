@@ -48,10 +48,3 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None) -> D
     if before is not None:
         df = df.where(F.col("batch_id") < before)
     return df
-
-
-def latest_batch(spark: SparkSession, path: str) -> int | None:
-    df = read_batches(spark, path)
-    if df is None:
-        return None
-    return df.agg(F.max("batch_id")).first()[0]

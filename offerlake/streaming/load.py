@@ -1,10 +1,10 @@
 """Streaming loads: Bronze files folded into the offers table, first-seen offers and
 their alerts, and live skill demand.
 
-The table fold is order-free (see :mod:`offerlake.operators.upsert`): each
-micro-batch folds its files into the previous batch's snapshot and writes the result
-as the snapshot of its own batch id, so a stop, restart or replay at any point gives
-the same final table as applying every file in landing order.
+The table fold is order-free (see :mod:`offerlake.operators.upsert`): each micro-batch folds
+its files into the buckets of the table that hold their offers and writes these under its own
+batch id, so a stop, restart or replay at any point gives the same final table as
+applying every file in landing order.
 """
 
 from __future__ import annotations
@@ -18,82 +18,85 @@ from offerlake.functions.text import missing_to_null
 from offerlake.operators import alerts, curation, harmonize, upsert
 from offerlake.plans.catalog import table
 from offerlake.sources import bronze, silver
+from offerlake.sources.buckets import BucketedTable
 from offerlake.storage import run_dir, stored
-from offerlake.streaming.common import latest_batch, read_batches, run_to_end, stream_table, write_batch
+from offerlake.streaming.common import read_batches, run_to_end, stream_table, write_batch
 
 SNAPSHOT_COLUMNS = [*upsert.TABLE_COLUMNS, "seq", "kept_seq"]
+# Rows of the offers table for each bucket, and the least number of buckets.
+BUCKET_ROWS = 1 << 18
+BUCKETS = 32
 
 
-def fold_files(table_rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Fold the curated records of Bronze ``files`` into ``table_rows``.
+def file_versions(files: DataFrame) -> DataFrame:
+    """The curated records of Bronze ``files`` as versions of offers.
 
     A new id is inserted at its file's landing time; versions are ordered by
     (landing time, file name, position).
     """
     elements = bronze.read_bronze_elements(files)
     curated = curation.curate(harmonize.harmonize_fields(elements), ["file_name", "modified_at", "pos"])
-    versions = upsert.batch_from_curated(curated, F.col("modified_at"))
-    return upsert.upsert_offers(table_rows, versions)
+    return upsert.batch_from_curated(curated, F.col("modified_at"))
+
+
+def offers_table(spark: SparkSession, out: str) -> BucketedTable:
+    """The offers table that :func:`run_incremental_load` keeps under ``out``."""
+    return BucketedTable(spark, f"{out}/offers", "offer_id")
 
 
 def run_incremental_load(spark: SparkSession, tables_dir: str, out: str,
-                         on_snapshot: Callable[[DataFrame, int], None] | None = None,
-                         files_per_batch: int | None = None) -> int | None:
-    """Run the streaming fold until the landed files are processed; returns the last batch id.
+                         on_change: Callable[[DataFrame, DataFrame, int], None] | None = None,
+                         files_per_batch: int | None = None) -> BucketedTable:
+    """Folds landed files into the offers table until all are processed; returns the table.
 
-    Writes per batch id: the quarantine list, the table snapshot, and whatever
-    ``on_snapshot`` derives from the snapshot (a live report).
+    Per batch id, writes the quarantine list and a state of the table, in which only the buckets that
+    hold offers of the batch are new. ``on_change`` gets the old and the new rows of these buckets.
     """
-    snapshots = f"{out}/offers"
+    offers = offers_table(spark, out)
+    if not offers.exists():
+        start = table(spark, tables_dir, "stored_offers")
+        rows = upsert.table_from_stored(start).withColumn("kept_seq", F.col("seq")).select(*SNAPSHOT_COLUMNS)
+        offers.create(rows, max(BUCKETS, start.count() // BUCKET_ROWS))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         write_batch(bronze.quarantine_corrupt(batch), f"{out}/quarantine", batch_id)
-        previous = read_batches(spark, snapshots, before=batch_id)
-        if previous is None:
-            start = upsert.table_from_stored(table(spark, tables_dir, "stored_offers"))
-        else:
-            last = previous.agg(F.max("batch_id")).first()[0]
-            start = previous.where(F.col("batch_id") == last).select(*SNAPSHOT_COLUMNS)
-        write_batch(fold_files(start, batch).select(*SNAPSHOT_COLUMNS), snapshots, batch_id)
-        if on_snapshot is not None:
-            current = spark.read.parquet(snapshots).where(F.col("batch_id") == batch_id)
-            on_snapshot(current.select(*SNAPSHOT_COLUMNS), batch_id)
+        changed = offers.merge(stored(file_versions(batch), "file_versions"), batch_id, upsert.upsert_offers)
+        if on_change is not None and changed:
+            on_change(*changed, batch_id)
 
     files = stream_table(spark, tables_dir, "bronze_files", files_per_batch)
     run_to_end(files.writeStream.foreachBatch(fold), f"{out}/checkpoint")
-    return latest_batch(spark, snapshots)
-
-
-def final_table(spark: SparkSession, tables_dir: str, out: str, last: int | None) -> DataFrame:
-    if last is None:
-        return upsert.output(upsert.table_from_stored(table(spark, tables_dir, "stored_offers")))
-    return upsert.output(spark.read.parquet(f"{out}/offers").where(F.col("batch_id") == last))
+    return offers
 
 
 def incremental_load(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The offers table after every landed Bronze file has been folded in."""
-    out = out or run_dir(spark, "incremental_load")
-    last = run_incremental_load(spark, tables_dir, out)
-    return final_table(spark, tables_dir, out, last)
+    return upsert.output(run_incremental_load(spark, tables_dir, out or run_dir(spark, "incremental_load")).read())
 
 
 def skill_counts(table_rows: DataFrame) -> DataFrame:
-    """Offers per skill over a table snapshot (an offer counts once per skill)."""
+    """Offers per skill over table rows (an offer counts once per skill)."""
     skills = table_rows.select(F.explode(F.array_distinct("skills")).alias("skill"))
     return skills.groupBy("skill").agg(F.count(F.lit(1)).alias("offers"))
 
 
 def stream_skill_demand(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Skill demand refreshed after every micro-batch of the streaming load; the latest."""
-    out = out or run_dir(spark, "stream_skill_demand")
+    """Skill demand kept up to date by every micro-batch of the streaming load; the latest.
 
-    def report(snapshot: DataFrame, batch_id: int) -> None:
-        write_batch(skill_counts(snapshot), f"{out}/skill_demand", batch_id)
+    A batch writes only how it changes the counts of the offers that it touches."""
+    out = out or run_dir(spark, "stream_skill_demand")
 
-    last = run_incremental_load(spark, tables_dir, out, on_snapshot=report)
-    if last is None:
-        return skill_counts(final_table(spark, tables_dir, out, None))
-    return spark.read.parquet(f"{out}/skill_demand").where(F.col("batch_id") == last).select("skill", "offers")
+    def report(before: DataFrame, after: DataFrame, batch_id: int) -> None:
+        gone = skill_counts(before).withColumn("offers", -F.col("offers"))
+        changes = skill_counts(after).unionByName(gone).groupBy("skill").agg(F.sum("offers").alias("offers"))
+        write_batch(changes.where(F.col("offers") != 0), f"{out}/skill_changes", batch_id)
+
+    offers = run_incremental_load(spark, tables_dir, out, on_change=report)
+    counts = skill_counts(offers.read(before=0))
+    changes = read_batches(spark, f"{out}/skill_changes")
+    if changes is not None:
+        counts = counts.unionByName(changes.select("skill", "offers"))
+    return counts.groupBy("skill").agg(F.sum("offers").alias("offers")).where(F.col("offers") > 0)
 
 
 def _snapshot_rows(rows: DataFrame) -> DataFrame:
