@@ -101,10 +101,11 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = spark.read.format("warc").load(folder)
     response = F.col("record_type") == "response"
     return records.select(
-        F.col("record_id").cast("long").alias("page_id"),
+        warc.page_of("record_id").cast("long").alias("page_id"),
         F.when(response, F.octet_length("payload")).otherwise(F.col("payload_length")).cast("long").alias("payload_bytes"),
-        F.when(response, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
-        "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+        F.when(response, F.sha2("payload", 256)).otherwise(
+            F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", warc.page_of("refers_to").cast("long").alias("refers_to"))
 
 
 def _fold(folds: int) -> Column:

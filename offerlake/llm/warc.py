@@ -4,9 +4,12 @@
     records.write.format("warc").mode("append").save(folder)
     spark.read.format("warc").load(folder).where("record_type = 'response'")
 
-Reading plans one partition per byte range of a file. Each record's header is parsed first.
-Filters on the record's type or header fields are pushed down, so the payloads of other
-records are skipped by seeking, neither read nor decompressed.
+Reading plans one partition per byte range of a ``.warc`` file, and one per ``.warc.gz`` file, which can't be
+entered midway. Each record's header is parsed first. Filters on the record's type or header
+fields are pushed down, so the payloads of other records are skipped by seeking, neither read nor decoded.
+
+Columns of header fields hold them as written. The payload is the body of an HTTP message, or the whole block of
+a record that holds none; a revisit has no payload.
 
 Paths go to pyarrow's file systems (file, hdfs, s3, gs, ...), so executors and driver must
 share the folder.
@@ -16,13 +19,15 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In, InputPartition, IsNotNull, WriterCommitMessage,
@@ -39,6 +44,7 @@ _FIELDS = {
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _SPLIT_BYTES = 1 << 27
 _PENDING = "_pending-"
+_VERSION = re.compile(rb"WARC/\d+\.\d+\r?\n")
 
 
 def _clean(value) -> str:
@@ -68,6 +74,28 @@ def _read_headers(file) -> dict[str, str]:
     return fields
 
 
+def _read_payload(file, head: dict[str, str], after: int) -> bytes:
+    """The payload of a record whose block starts here and ends at ``after``."""
+    if not head.get("content-type", "").startswith("application/http"):
+        return file.read(after - file.tell())
+    file.readline()
+    http = _read_headers(file)
+    body = file.read(after - file.tell())
+    if http.get("transfer-encoding", "").lower() == "chunked" and re.match(rb"[0-9A-Fa-f]+[^\r\n]*\r\n", body):
+        body = _join_chunks(body)
+    if http.get("content-encoding", "").lower() in ("gzip", "x-gzip") and body.startswith(b"\x1f\x8b"):
+        body = zlib.decompressobj(31).decompress(body)  # takes truncated bodies as far as they go
+    return body
+
+
+def _join_chunks(body: bytes) -> bytes:
+    file, parts = io.BytesIO(body), []
+    while size := int(file.readline().split(b";")[0].strip() or b"0", 16):
+        parts.append(file.read(size))
+        file.readline()
+    return b"".join(parts)
+
+
 @dataclass
 class _Part(InputPartition):
     path: str
@@ -97,9 +125,11 @@ class WarcReader(DataSourceReader):
     def partitions(self):
         files, root = fs.FileSystem.from_uri(self.path)
         found = files.get_file_info(fs.FileSelector(root, recursive=True))
-        warcs = sorted((f.path, f.size) for f in found if f.path.endswith(".warc") and _PENDING not in f.path)
-        return [_Part(p, i, min(size, i + _SPLIT_BYTES)) for p, size in warcs for i in range(0, size, _SPLIT_BYTES)] or [
-            _Part("", 0, 0)]
+        warcs = sorted((f.path, f.size) for f in found if f.path.endswith((".warc", ".warc.gz")) and _PENDING not in f.path)
+        whole = [_Part(p, 0, 1 << 62) for p, _ in warcs if p.endswith(".gz")]
+        ranges = [_Part(p, i, min(size, i + _SPLIT_BYTES))
+                  for p, size in warcs if not p.endswith(".gz") for i in range(0, size, _SPLIT_BYTES)]
+        return whole + ranges or [_Part("", 0, 0)]
 
     def _seek_record(self, file, start: int) -> None:
         """Moves to the first record that begins at ``start`` or later."""
@@ -108,9 +138,12 @@ class WarcReader(DataSourceReader):
         file.seek(start - 4)
         before = b""
         while line := file.readline():
-            if line == b"WARC/1.1\r\n" and before.endswith(b"\r\n\r\n"):
-                file.seek(-len(line), io.SEEK_CUR)
-                return
+            if _VERSION.fullmatch(line) and before.endswith(b"\r\n\r\n"):
+                at = file.tell()
+                is_record = {"warc-type", "content-length"} <= _read_headers(file).keys()
+                file.seek(at - len(line) if is_record else at)
+                if is_record:
+                    return
             before = (before + line)[-4:]
 
     def read(self, partition: _Part) -> Iterator[tuple]:
@@ -118,7 +151,8 @@ class WarcReader(DataSourceReader):
             return
         files, _ = fs.FileSystem.from_uri(self.path)
         with files.open_input_file(partition.path) as raw:
-            yield from self._records(io.BufferedReader(raw, 1 << 16), partition)
+            file = io.BufferedReader(raw, 1 << 16)
+            yield from self._records(gzip.GzipFile(fileobj=file) if partition.path.endswith(".gz") else file, partition)
 
     def _records(self, file, partition: _Part) -> Iterator[tuple]:
         self._seek_record(file, partition.start)
@@ -127,13 +161,9 @@ class WarcReader(DataSourceReader):
             row = {c: head.get(name.lower()) for c, name in _FIELDS.items()}
             after = file.tell() + int(head["content-length"])
             if all(row[c] is not None and (values is None or row[c] in values) for c, values in self.wanted):
-                payload = None
-                if row["record_type"] == "response":
-                    file.readline()
-                    http = _read_headers(file)
-                    payload = file.read(after - file.tell())
-                    payload = gzip.decompress(payload) if http.get("content-encoding") == "gzip" else payload
-                row["payload_length"] = int(row["payload_length"]) if row["payload_length"] else None
+                payload = None if row["record_type"] == "revisit" else _read_payload(file, head, after)
+                length = row["payload_length"]
+                row["payload_length"] = int(length) if length else None if payload is None else len(payload)
                 yield (*row.values(), payload)
             file.seek(after + 4)
 
@@ -202,13 +232,23 @@ def _uri(path: str) -> str:
     return "file://" + path.removeprefix("file:")
 
 
+def record_urn(page_id: str) -> Column:
+    """The record id of a page; null for none."""
+    return F.concat(F.lit("<urn:page:"), F.col(page_id).cast("string"), F.lit(">"))
+
+
+def page_of(urn: str) -> Column:
+    """The page that :func:`record_urn` names, as text."""
+    return F.regexp_extract(urn, "^<urn:page:(.*)>$", 1)
+
+
 def archive_records(pages: DataFrame, id_col: str = "page_id", uri_col: str = "url", html_col: str = "html",
                     min_bytes: int = 100) -> DataFrame:
     """The records of an archive of ``pages``, ready to be written.
 
     Of pages with equal payloads of ``min_bytes`` or more, the one with the smallest id becomes a
     response and the others revisits that refer to it. A null page is an empty payload. Page
-    ids are present and unique; other columns are ignored. Only ids and digests are
+    ids are present and unique; other columns are ignored. Records are named by :func:`record_urn`. Only ids and digests are
     compared; pages are shuffled once, to attach the outcome.
     """
     payload = F.encode(F.coalesce(html_col, F.lit("")), "UTF-8")
@@ -223,8 +263,8 @@ def archive_records(pages: DataFrame, id_col: str = "page_id", uri_col: str = "u
     marked = rows.join(revisits, F.col("id") == F.col("again"), "left")
     revisit = F.col("first").isNotNull()
     return marked.select(
-        F.col("id").cast("string").alias("record_id"),
+        record_urn("id").alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"), "target_uri",
-        F.col("first").cast("string").alias("refers_to"), F.sha2("payload", 256).alias("payload_digest"),
+        record_urn("first").alias("refers_to"), F.concat(F.lit("sha256:"), F.sha2("payload", 256)).alias("payload_digest"),
         F.octet_length("payload").cast("long").alias("payload_length"),
         F.when(~revisit, F.col("payload")).alias("payload"))
