@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.llm.batches import Words, byte_set, joined, slices
-from offerlake.storage import stored
+from offerlake.llm.suffix_tree import _stored
 
 # Text bytes handled at once, when cutting and when counting, and the average number of words between two triggers.
 _CUT = 1 << 21
-_COUNT = 1 << 22
+_COUNT = 3 << 20
 _SPACING = 16
 # Words end at blanks; pieces, which no phrase crosses, at these marks and at line ends.
 _MARKS = byte_set(*[(ord(c), ord(c)) for c in ".,;:!?"], (10, 13))
@@ -65,8 +65,8 @@ def _chunks(overlap: int):
     return cut
 
 
-def _runs(longest: int):
-    """Counts the runs of up to ``longest`` words in chunks; the empty run counts all words."""
+def _runs(longest: int, lengths: range):
+    """Counts the runs of so many words in chunks made for ``longest``; the empty run counts all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "chunk", _COUNT):
@@ -82,7 +82,7 @@ def _runs(longest: int):
             left, times = left[at], batch["n"].to_numpy()[chunk[at]]
             run = coded.indices.to_numpy()[chunk[at]].astype(np.int64)
             lang, phrase = np.arange(len(coded.dictionary)), pa.array([""] * len(coded.dictionary), pa.large_string())
-            for length in range(longest + 1):
+            for length in range(lengths.stop):
                 if length:
                     fits = left >= length
                     at, left, times = at[fits], left[fits], times[fits]
@@ -91,6 +91,8 @@ def _runs(longest: int):
                     shorter, word = np.divmod(keys, len(names))
                     lang = lang[shorter]
                     phrase = joined(phrase.take(pa.array(shorter)), names.take(pa.array(word)), "")
+                if length not in lengths:
+                    continue
                 n = np.zeros(len(lang), np.int64)
                 np.add.at(n, run, times)
                 yield pa.RecordBatch.from_arrays(
@@ -102,12 +104,17 @@ def _runs(longest: int):
 
 def phrase_counts(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
     """How often each run of 1 to ``longest`` words occurs in each ``lang``, if at least ``min_count``
-    times. The empty phrase holds the number of all words."""
+    times. The empty phrase holds the number of all words.
+
+    The longest runs are counted in a pass of their own, each pass leaving no shuffle files to the next."""
     chunks = docs.mapInArrow(_chunks(longest - 1), "lang string, chunk string, last boolean, n long")
-    dictionary = chunks.groupBy("lang", "chunk", "last").agg(F.sum("n").alias("n"))
-    runs = dictionary.mapInArrow(_runs(longest), "lang string, phrase string, n long")
-    counts = runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return counts.where((F.col("n") >= min_count) | (F.col("phrase") == ""))
+    dictionary = _stored(chunks.groupBy("lang", "chunk", "last").agg(F.sum("n").alias("n")), "chunks")
+    passes = []
+    for lengths in (range(longest), range(longest, longest + 1)):
+        runs = dictionary.mapInArrow(_runs(longest, lengths), "lang string, phrase string, n long")
+        counts = runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+        passes.append(_stored(counts.where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrases"))
+    return passes[0].unionByName(passes[1])
 
 
 def _part(words: str, first: Column | int, count: Column | int) -> Column:
@@ -159,7 +166,7 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     each. Other columns are ignored.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    counts = stored(phrase_counts(texts, longest, min_count), "phrases")
+    counts = phrase_counts(texts, longest, min_count)
     n = counts.where(F.col("phrase") == "").select("lang", "n")
     frequent = counts.where(F.col("phrase") != "")
     kept = score_phrases(frequent).join(covered_phrases(frequent, percent), ["lang", "phrase"], "left_anti")
