@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators import alerts, dashboard, reports
 from offerlake.plans.catalog import table
-from offerlake.storage import path_exists, run_dir
+from offerlake.storage import path_exists, work_root
 
 
 def _stored(spark, tables_dir):
@@ -84,10 +86,11 @@ def _receipts(spark, tables_dir):
 def record_alerts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Append newly delivered pairs to the ledger and return it, one row per pair.
 
-    The ledger is the given table and the additions under ``out``; a second run finds its
-    pairs there and adds nothing. An unreadable ledger is an error, not an empty one.
+    The ledger is the given table and the additions under ``out``, by default one lasting place for each
+    tables folder; a second run finds its pairs there and adds nothing. An unreadable ledger is an
+    error, not an empty one.
     """
-    out = out or run_dir(spark, "ledger")
+    out = out or f"{work_root(spark)}/offerlake/ledger/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
     given, receipts = _ledger(spark, tables_dir), _receipts(spark, tables_dir)
     ledger = given
     if path_exists(spark, out):

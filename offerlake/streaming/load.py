@@ -20,7 +20,7 @@ from offerlake.plans.catalog import table
 from offerlake.sources import bronze, silver
 from offerlake.sources.buckets import BucketedTable
 from offerlake.storage import run_dir, stored
-from offerlake.streaming.common import read_batches, run_to_end, stream_table, write_batch
+from offerlake.streaming.common import read_batches, run_to_end, state_on_disk, stream_table, write_batch
 
 SNAPSHOT_COLUMNS = [*upsert.TABLE_COLUMNS, "seq", "kept_seq"]
 # Rows of the offers table for each bucket, and the least number of buckets.
@@ -109,7 +109,7 @@ def first_seen_stream(spark: SparkSession, tables_dir: str, out: str | None = No
     """Each offer id once, the first time it appears after the stored table.
 
     Seen ids are kept in the streaming de-duplication state, checkpointed and never
-    expired (no watermark), so a restart never emits an id twice.
+    expired (no watermark), so a restart never emits an id twice. The state lies on disk.
     """
     out = out or run_dir(spark, "first_seen")
     stored_ids = table(spark, tables_dir, "stored_offers").select(F.col("id_offre").alias("offer_id"))
@@ -118,7 +118,8 @@ def first_seen_stream(spark: SparkSession, tables_dir: str, out: str | None = No
     writer = ids.dropDuplicates(["offer_id"]).writeStream.format("parquet").option(
         "path", f"{out}/first_seen"
     ).outputMode("append")
-    run_to_end(writer, f"{out}/checkpoint")
+    with state_on_disk(spark):
+        run_to_end(writer, f"{out}/checkpoint")
     return spark.read.schema("offer_id string").parquet(f"{out}/first_seen")
 
 
