@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from offerlake import storage
 from offerlake.functions import json as J
 from offerlake.functions.offers import classify_zone
-from offerlake.functions.text import missing_to_null, search_text, split_skills, word_pattern
+from offerlake.functions.text import missing_to_null, norm, search_text, split_skills, word_pattern
 from offerlake.operators import matching, screening
 from offerlake.operators.reports import named_employers
 from offerlake.rules import DEFAULT_RULES, Rules
@@ -156,3 +156,19 @@ def suggest_new_skills(harmonized: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     by_offer = each.groupBy("offer_id", "word.term").agg(F.bool_or("word.beside").alias("beside"))
     counts = by_offer.groupBy("term").agg(F.count(F.lit(1)).alias("offers"), F.count_if("beside").alias("beside"))
     return counts.where(F.col("beside") > 0).withColumn("share", F.col("beside") / F.col("offers"))
+
+
+def review_employer_blocklist(harmonized: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How many of each employer's offers read like a school's, beside the blocklist fragments in its name.
+
+    Unlisted employers with a high share are missing from the blocklist; listed ones with a low share may be
+    blocked by mistake. Offers are counted by id, so copies change nothing, and an employer with many is
+    counted by id first."""
+    rows = harmonized.where(F.col("offer_id").isNotNull() & F.col("employer").isNotNull())
+    school = F.coalesce(~screening.drop_school_descriptions(rules), F.lit(False))
+    offers = rows.groupBy("employer", "offer_id").agg(F.max(school).alias("school"))
+    found = F.array_compact(F.array(*[F.when(norm("employer").contains(f), F.lit(f)) for f in rules.school_employers]))
+    counted = offers.groupBy("employer").agg(
+        F.count(F.lit(1)).alias("offers"), F.count_if("school").alias("school_offers"))
+    return counted.select("employer", found.alias("fragments"), "offers", "school_offers",
+                          (F.col("school_offers") / F.col("offers")).alias("share"))

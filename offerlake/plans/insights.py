@@ -50,3 +50,7 @@ def source_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.source_field_profile(table(spark, tables_dir, "api_responses"))
+
+
+def review_employer_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.review_employer_blocklist(harmonize_fields(spark, tables_dir))

@@ -9,7 +9,7 @@ import re
 from offerlake.operators import insights
 from offerlake.plans import curation, gold, reporting
 from offerlake.plans import insights as jobs
-from offerlake.rules import MISSING_SPELLINGS
+from offerlake.rules import MISSING_SPELLINGS, SCHOOL_EMPLOYERS, SCHOOL_PHRASES
 
 RESPONSES = "source string, batch_ts timestamp_ntz, request_no int, status int, body string"
 
@@ -104,3 +104,21 @@ def test_suggest_new_skills(spark):
     texts = spark.createDataFrame(rows, "offer_id string, title string, description string")
     got = {r.term: (r.offers, r.beside, r.share) for r in insights.suggest_new_skills(texts).collect()}
     assert got == {"data": (1, 1, 1.0), "pandas": (2, 1, 0.5), "et": (1, 1, 1.0), "rust": (1, 1, 1.0)}
+
+
+def test_employer_blocklist_review(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        d = f"{data_root}/{folder}"
+        offers, school = collections.defaultdict(set), collections.defaultdict(set)
+        for r in curation.harmonize_fields(spark, d).where("offer_id IS NOT NULL AND employer IS NOT NULL").collect():
+            offers[r.employer].add(r.offer_id)
+            if any(p in (r.description or "").lower() for p in SCHOOL_PHRASES):
+                school[r.employer].add(r.offer_id)
+        found = {r.employer: (r.fragments, r.offers, r.school_offers, r.share) for r in jobs.review_employer_blocklist(spark, d).collect()}
+        assert found == {e: ([f for f in SCHOOL_EMPLOYERS if f in e.lower()], len(ids), len(school[e]), len(school[e]) / len(ids))
+                         for e, ids in offers.items()}
+
+    rows = [("Studi CFA", "1", SCHOOL_PHRASES[0].upper()), ("Studi CFA", "1", None), ("Studi CFA", "2", "a job"),
+            ("Plain", "1", f"x {SCHOOL_PHRASES[-1]}"), ("Plain", None, "x"), (None, "3", "x")]  # made up
+    got = insights.review_employer_blocklist(spark.createDataFrame(rows, "employer string, offer_id string, description string"))
+    assert sorted(map(tuple, got.collect())) == [("Plain", [], 1, 1, 1.0), ("Studi CFA", ["studi", "cfa"], 2, 1, 0.5)]
