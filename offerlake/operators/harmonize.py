@@ -115,14 +115,18 @@ def _harmonized_struct(rules: Rules) -> Column:
     )
 
 
-def harmonize_fields(elements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def harmonize_fields(elements: DataFrame, rules: Rules = DEFAULT_RULES, keep_others: bool = False) -> DataFrame:
     """Map object records (``element`` variant column) of either shape onto the flat schema.
 
-    Non-object records are dropped. Blank text becomes NULL; other text is kept byte
+    Non-object records are dropped, or stay with NULL in every field and ``is_foreign`` if
+    ``keep_others`` is set. Blank text becomes NULL; other text is kept byte
     for byte. Other input columns (file_name, pos, ...) are carried along.
     """
     keep = [c for c in elements.columns if c not in ("element", "is_foreign")]
-    rec = _with_record(elements).where(F.col("_rec").isNotNull()).withColumn("_foreign", _is_foreign())
+    rec = _with_record(elements)
+    if not keep_others:
+        rec = rec.where(F.col("_rec").isNotNull())
+    rec = rec.withColumn("_foreign", _is_foreign())
     flat = rec.select(
         *keep, F.col("_foreign").alias("is_foreign"), F.inline(F.array(_harmonized_struct(rules)))
     )
@@ -136,6 +140,16 @@ def harmonize_fields(elements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
+def harmonize_files(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Parsed Bronze files as flat rows that every step of a run can read.
+
+    One row per record, and one with NULL ``pos`` for a file without records, so that unreadable files and
+    their ``reason`` stay. ``is_foreign`` is NULL on rows that hold no object record.
+    """
+    elements = parsed.select("file_name", "modified_at", "reason", F.posexplode_outer("offers").alias("pos", "element"))
+    return harmonize_fields(elements, rules, keep_others=True)
+
+
 def unwrap_display_name(elements: DataFrame) -> DataFrame:
     """Employer and location of object records: text itself or an object's display_name."""
     return harmonize_fields(elements).select(

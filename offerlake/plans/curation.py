@@ -14,7 +14,7 @@ from offerlake.plans.catalog import table
 from offerlake.rules import DEFAULT_RULES
 from offerlake.sources import bronze
 from offerlake.sources.silver import export_csv, write_snapshot
-from offerlake.storage import path_exists, run_dir
+from offerlake.storage import path_exists, run_dir, stored
 
 KEYS = ["file_name", "pos"]
 
@@ -120,16 +120,17 @@ def run_curation(spark: SparkSession, bronze_files: DataFrame, out: str, run_ts:
 
     Writes the quarantine list, the Silver snapshot (Parquet, partition
     ``batch_id``) and, when some offer survived, a CSV export with skills joined by
-    ', '. Records read and records with an id are counted in one aggregate, kept
-    records from the written snapshot. Returns paths, the batch id and the counts.
+    ', '. The files are parsed once; all steps read the stored result. Records read and
+    records with an id are counted in one aggregate, kept records from the written snapshot.
+    Returns paths, the batch id and the counts.
     """
     batch_id = run_ts.strftime("%Y%m%d_%H%M%S")
-    bronze.quarantine_corrupt(bronze_files).withColumn("batch_id", F.lit(batch_id)).write.mode(
+    parsed = stored(harmonize.harmonize_files(bronze.parsed_files(bronze_files)), "harmonized_bronze")
+    bronze.unreadable_files(parsed).withColumn("batch_id", F.lit(batch_id)).write.mode(
         "overwrite"
     ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/quarantine")
 
-    elements = bronze.read_bronze_elements(bronze_files).drop("modified_at")
-    harmonized = harmonize.harmonize_fields(elements)
+    harmonized = parsed.where(F.col("is_foreign").isNotNull())
     kept = curation.curate(harmonized, KEYS)
     silver_path = f"{out}/silver"
     write_snapshot(kept.withColumn("batch_id", F.lit(batch_id)), silver_path)

@@ -16,7 +16,8 @@ from offerlake.operators import alerts, changes, marts, reports, upsert
 from offerlake.operators.dedup import dedup_keep_first as keep_first
 from offerlake.plans.catalog import table
 from offerlake.sources import silver
-from offerlake.storage import run_dir, stored, work_root
+from offerlake.storage import run_dir, work_root
+from offerlake.storage import stored as store
 
 
 def _snapshots(spark, tables_dir):
@@ -260,8 +261,8 @@ def refresh_reports(spark: SparkSession, tables_dir: str, previous: DataFrame |
     """
     snaps = _snapshots(spark, tables_dir)
     before = upsert.table_from_stored(_stored(spark, tables_dir))
-    versions = stored(upsert.batch_from_silver(silver.latest_snapshot_rows(snaps), _run_ts(snaps, None)), "versions")
-    touched = stored(before.join(versions.select("offer_id").distinct(), "offer_id", "left_semi"), "touched_offers")
+    versions = store(upsert.batch_from_silver(silver.latest_snapshot_rows(snaps), _run_ts(snaps, None)), "versions")
+    touched = store(before.join(versions.select("offer_id").distinct(), "offer_id", "left_semi"), "touched_offers")
     changed = changes.count_changes(touched, upsert.upsert_offers(touched, versions))
     counts = previous if previous is not None else changes.count_entries(before)
     out = out or run_dir(spark, "reports")
@@ -293,19 +294,20 @@ def route_alerts(spark: SparkSession, tables_dir: str, channels=None) -> DataFra
 
 
 def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Figures of one run, gathered in one aggregate per input."""
+    """Figures of one run. The Bronze files are parsed once, into a table that their figures are counted from."""
     from offerlake.operators import curation as cur
     from offerlake.operators import harmonize as har
     from offerlake.sources import bronze
 
-    files = table(spark, tables_dir, "bronze_files")
-    harmonized = har.harmonize_fields(bronze.read_bronze_elements(files).drop("modified_at"))
-    read = bronze.read_bronze_elements(files).agg(F.count(F.lit(1)).alias("records_read"))
-    with_id = harmonized.agg(F.count_if(F.col("offer_id").isNotNull()).alias("records_with_id"))
-    kept = cur.curate(harmonized, ["file_name", "pos"]).agg(
+    parsed = store(har.harmonize_files(bronze.parsed_files(table(spark, tables_dir, "bronze_files"))), "harmonized_bronze")
+    read = parsed.agg(
+        F.count("pos").alias("records_read"),
+        F.count("offer_id").alias("records_with_id"),
+        F.count("reason").alias("unreadable_files"),
+    )
+    kept = cur.curate(parsed.where(F.col("is_foreign").isNotNull()), ["file_name", "pos"]).agg(
         F.count(F.lit(1)).alias("records_kept"), F.count_distinct("offer_id").alias("distinct_kept")
     )
-    bad = bronze.quarantine_corrupt(files).agg(F.count(F.lit(1)).alias("unreadable_files"))
     snaps = _snapshots(spark, tables_dir)
     stored = _stored(spark, tables_dir)
     folded = upsert.upsert_offers(
@@ -314,7 +316,7 @@ def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     before = stored.agg(F.count(F.lit(1)).alias("table_before"))
     after = folded.agg(F.count(F.lit(1)).alias("table_after"))
-    parts = [read, with_id, kept, bad, before, after]
+    parts = [read, kept, before, after]
     row = parts[0]
     for p in parts[1:]:
         row = row.unionByName(p, allowMissingColumns=True)

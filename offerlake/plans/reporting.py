@@ -71,6 +71,10 @@ def search_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.search_keyword(_searches(spark, tables_dir), _stored(spark, tables_dir))
 
 
+def search_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.search_demand(_searches(spark, tables_dir), _stored(spark, tables_dir))
+
+
 def answer_dashboard_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.answer_searches(_searches(spark, tables_dir), _stored(spark, tables_dir))
 
@@ -241,6 +245,21 @@ FILTER_BY_FACETS_SQL = SEARCH_OFFERS_CTE + "SELECT search_id, offer_id FROM face
 
 SEARCH_KEYWORD_SQL = SEARCH_OFFERS_CTE + "SELECT search_id, offer_id FROM keyword"
 
+SEARCH_DEMAND_SQL = SEARCH_OFFERS_CTE + """
+, answered AS (
+  SELECT DISTINCT search_id FROM facet
+  WHERE kw IS NULL OR kw = ''
+     OR coalesce(instr(lower(title), kw) > 0, false)
+     OR coalesce(instr(lower(skills), kw) > 0, false)
+     OR coalesce(instr(lower(employer), kw) > 0, false)
+), held AS (SELECT search_id, count(*) AS offers FROM keyword GROUP BY search_id)
+SELECT coalesce(lower(d.keyword), '') AS keyword, count(*) AS searches,
+       count(*) FILTER (WHERE a.search_id IS NULL) AS unanswered,
+       coalesce(max(h.offers), 0) AS offers, max(d.asked_at) AS last_asked
+FROM dashboard_searches d LEFT JOIN answered a USING (search_id) LEFT JOIN held h USING (search_id)
+GROUP BY ALL
+"""
+
 ANSWER_DASHBOARD_SEARCHES_SQL = SEARCH_OFFERS_CTE + """
 SELECT search_id, offer_id,
   CAST(row_number() OVER (PARTITION BY search_id ORDER BY published_raw DESC NULLS LAST, offer_id ASC) AS INTEGER) AS rank

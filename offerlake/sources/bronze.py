@@ -13,10 +13,21 @@ from offerlake.functions import json as J
 
 
 def parsed_files(bronze_files: DataFrame) -> DataFrame:
-    """file_name, modified_at and ``doc``: the parsed content, NULL when unreadable."""
-    return bronze_files.select(
-        "file_name", "modified_at", J.parse_json_document(F.col("content")).alias("doc")
+    """One row per file: file_name, modified_at, ``reason`` and ``offers``.
+
+    ``reason`` says why a file is unreadable (not exactly one JSON value), NULL for a readable one.
+    ``offers`` holds the records as variants, NULL when the file carries no offer array.
+    """
+    content = F.col("content")
+    docs = bronze_files.select("file_name", "modified_at", "content", J.parse_json_document(content).alias("doc"))
+    reason = F.when(
+        F.col("doc").isNull(),
+        F.when(content.isNull(), F.lit("no content"))
+        .when(F.trim(content) == "", F.lit("empty file"))
+        .when(F.try_parse_json("content").isNull(), F.lit("invalid or truncated JSON"))
+        .otherwise(F.lit("text after the JSON value")),
     )
+    return docs.select("file_name", "modified_at", reason.alias("reason"), file_offers(F.col("doc")).alias("offers"))
 
 
 def file_offers(doc) -> "F.Column":
@@ -29,9 +40,8 @@ def read_bronze_elements(bronze_files: DataFrame) -> DataFrame:
 
     Records repeated within or across files all stay.
     """
-    docs = parsed_files(bronze_files)
-    return docs.select(
-        "file_name", "modified_at", F.posexplode(file_offers(F.col("doc"))).alias("pos", "element")
+    return parsed_files(bronze_files).select(
+        "file_name", "modified_at", F.posexplode("offers").alias("pos", "element")
     )
 
 
@@ -44,15 +54,12 @@ def read_bronze(bronze_files: DataFrame) -> DataFrame:
 
 def quarantine_corrupt(bronze_files: DataFrame) -> DataFrame:
     """Files whose content is not exactly one JSON value, with a reason."""
-    reason = (
-        F.when(F.col("content").isNull(), F.lit("no content"))
-        .when(F.trim(F.col("content")) == "", F.lit("empty file"))
-        .when(F.try_parse_json("content").isNull(), F.lit("invalid or truncated JSON"))
-        .otherwise(F.lit("text after the JSON value"))
-    )
-    return bronze_files.where(J.parse_json_document(F.col("content")).isNull()).select(
-        "file_name", "modified_at", reason.alias("reason")
-    )
+    return unreadable_files(parsed_files(bronze_files))
+
+
+def unreadable_files(parsed: DataFrame) -> DataFrame:
+    """The unreadable ones of parsed files, with the reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "modified_at", "reason")
 
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"

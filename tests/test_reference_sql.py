@@ -21,6 +21,7 @@ CASES = {
     "monthly_offer_counts": (reporting.monthly_offer_counts, reporting.MONTHLY_OFFER_COUNTS_SQL),
     "filter_by_facets": (reporting.filter_by_facets, reporting.FILTER_BY_FACETS_SQL),
     "search_keyword": (reporting.search_keyword, reporting.SEARCH_KEYWORD_SQL),
+    "search_demand": (reporting.search_demand, reporting.SEARCH_DEMAND_SQL),
     "answer_dashboard_searches": (reporting.answer_dashboard_searches, reporting.ANSWER_DASHBOARD_SEARCHES_SQL),
     "record_alerts": (reporting.record_alerts, reporting.RECORD_ALERTS_SQL),
     "retry_failed_alerts": (reporting.retry_failed_alerts, reporting.RETRY_FAILED_ALERTS_SQL),

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from offerlake.operators import alerts, curation, dedup
+from offerlake.operators import alerts, curation, dashboard, dedup
 from offerlake.plans import reporting
 from offerlake.sources.silver import SILVER_COLUMNS
 from offerlake.streaming import load
@@ -57,3 +57,15 @@ def test_first_seen_state_lies_on_disk(spark, data_root, tmp_path):
     load.first_seen_stream(spark, f"{data_root}/sf0.001", out=str(tmp_path))
     saved = [f for _, _, files in os.walk(tmp_path / "checkpoint/state") for f in files]
     assert any(f.endswith(".changelog") for f in saved)
+
+
+def test_keywords_inside_each_other_and_spread_over_several_automata(spark, monkeypatch):
+    monkeypatch.setattr(dashboard, "KEYWORD_CHARS", 8)
+    offers = spark.createDataFrame(
+        [("a", "data engineer", "sql, c++", None), ("b", None, "python", "énergie data"), ("c", None, None, None)],
+        "offer_id string, title_l string, skills_l string, employer_l string")
+    keywords = ["data", "data engineer", "ata", "a", "c++", "c+", "énergie", "r s", "", None, "data", "pythons"]
+    asked = spark.createDataFrame([(k,) for k in keywords], "kw string")
+    found = sorted(map(tuple, dashboard.keyword_hits(offers, asked, ["offer_id"]).collect()))
+    assert found == sorted([(i, k) for i in "a" for k in ("data", "data engineer", "ata", "a", "c++", "c+")]
+                           + [("b", k) for k in ("data", "ata", "a", "énergie")])
