@@ -6,11 +6,13 @@ stage without a shuffle; the 24 skill patterns run only on screened-in records.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.offers import resolve_url
-from offerlake.functions.text import join_skills, search_text, tag_skills
+from offerlake.functions.text import join_skills, search_text, split_skills, tag_skills
 from offerlake.operators.screening import screen_offers
 from offerlake.rules import DEFAULT_RULES, NOT_PROVIDED, Rules
 
@@ -67,3 +69,23 @@ def fill_missing(silver: DataFrame, label: str = NOT_PROVIDED) -> DataFrame:
     return silver.select(
         *[F.coalesce(F.col(c), F.lit(label)).alias(c) if c in SILVER_COLUMNS else F.col(c) for c in silver.columns]
     )
+
+
+def retag_offers(stored: DataFrame, harmonized: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
+    """Stored offers with skills tagged anew from the newest text collected for each.
+
+    ``harmonized`` holds the collected records with file_name, modified_at and pos. Records are tagged before
+    the shuffle, so only skills travel, not texts. An offer without a record keeps the skills it lists. Adds
+    ``retagged``, ``skills`` and, against the listed skills, ``added`` and ``removed`` to the stored columns.
+    """
+    tags = harmonized.where(F.col("offer_id").isNotNull()).select(
+        F.col("offer_id").alias("id_offre"), tag_skills(search_text("title", "description"), vocabulary).alias("tagged"),
+        F.struct("modified_at", "file_name", "pos").alias("version"))
+    newest = tags.groupBy("id_offre").agg(F.max_by("tagged", "version").alias("tagged"))
+    listed = F.coalesce(split_skills("competences_tech"), F.array().cast("array<string>"))
+    both = stored.withColumn("listed", listed).join(newest, "id_offre", "left").withColumn(
+        "skills", F.coalesce("tagged", "listed"))
+    return both.select(
+        *stored.columns, F.col("tagged").isNotNull().alias("retagged"), "skills",
+        F.array_sort(F.array_except("skills", "listed")).alias("added"),
+        F.array_sort(F.array_except("listed", "skills")).alias("removed"))

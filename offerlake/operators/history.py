@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlake.operators.upsert import KEPT, TABLE_COLUMNS, UPDATED
 from offerlake.sources.silver import data_rows, with_missing_as_null
 
 TRACKED = ["titre_poste", "nom_entreprise", "localisation", "duree_contrat", "salaire", "competences_tech", "url_offre"]
@@ -42,3 +43,23 @@ def offer_change_log(snapshots: DataFrame) -> DataFrame:
         F.col("id_offre").alias("offer_id"), "snapshot_file", "row_no", changed.alias("changed")
     )
     return out.where(F.size("changed") > 0)
+
+
+STATE = [c for c in TABLE_COLUMNS if c not in ("offer_id", "inserted_at")]
+
+
+def offer_history(versions: DataFrame) -> DataFrame:
+    """Every state of each offer in a table that starts empty and takes in ``versions``, with its period.
+
+    ``versions`` are those that the upsert folds. A state holds from ``valid_from`` until ``valid_to``, NULL for
+    the current one. Versions of the same time are first reduced to the state that they leave, so that
+    the windows see one short row per offer and time at most.
+    """
+    kept = [c for c in KEPT if c != "inserted_at"]
+    at_once = versions.groupBy("offer_id", F.col("seq.at").alias("valid_from")).agg(
+        F.min_by(F.struct(*kept), "seq").alias("kept"), F.max_by(F.struct(*UPDATED), "seq").alias("updated"))
+    by_time = Window.partitionBy("offer_id").orderBy("valid_from")
+    states = at_once.withColumn("kept", F.first("kept").over(by_time)).withColumn("before", F.lag("updated").over(by_time))
+    changed = states.where(F.col("before").isNull() | ~F.col("updated").eqNullSafe(F.col("before")))
+    return changed.withColumn("valid_to", F.lead("valid_from").over(by_time)).select(
+        "offer_id", *[F.col(f"kept.{c}" if c in kept else f"updated.{c}").alias(c) for c in STATE], "valid_from", "valid_to")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake import storage
-from offerlake.functions.text import missing_to_null
+from offerlake.functions.offers import parse_published_at
+from offerlake.functions.text import missing_to_null, split_skills
 from offerlake.operators.components import connected_components
 
 _SPACES = r"(?U)[\s\x{1c}-\x{1f}]+"
@@ -78,3 +79,34 @@ def offer_repost_clusters(stored: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(
         F.col("node").alias("offer_id"), F.col("label").alias("cluster_id"), "cluster_size"
     )
+
+
+def merge_reposts(stored: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One row per repost cluster, with the newest value that any member has in each column.
+
+    Missing spellings count as no value. Skills, links and offer ids of all members are kept, sorted by bytes.
+    """
+    newest = F.struct("date_insertion", "id_offre")
+
+    def latest(column: str, value: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), newest)).alias(column)
+
+    def all_of(column: str) -> Column:
+        return F.array_sort(F.collect_set(column))
+
+    rows = stored.join(clusters.select(F.col("offer_id").alias("id_offre"), F.col("cluster_id").alias("job_id")), "id_offre")
+    return rows.withColumn("link", missing_to_null("url_offre")).withColumn("listed", split_skills("competences_tech")).groupBy("job_id").agg(
+        all_of("id_offre").alias("offer_ids"),
+        latest("title", missing_to_null("titre_poste")),
+        latest("employer", missing_to_null("nom_entreprise")),
+        latest("location", missing_to_null("localisation")),
+        latest("zone", missing_to_null("zone_geographique")),
+        latest("contract_type", missing_to_null("type_contrat")),
+        latest("contract_label", missing_to_null("duree_contrat")),
+        latest("contract_nature", missing_to_null("nature_contrat")),
+        latest("salary", missing_to_null("salaire")),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("listed")))).alias("skills"),
+        all_of("link").alias("urls"),
+        F.min(parse_published_at(missing_to_null("date_publication"))).alias("first_published"),
+        F.min("date_insertion").alias("first_inserted"),
+    )

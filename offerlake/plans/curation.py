@@ -13,8 +13,9 @@ from offerlake.operators import curation, harmonize, screening
 from offerlake.plans.catalog import table
 from offerlake.rules import DEFAULT_RULES
 from offerlake.sources import bronze
+from offerlake.sources.compaction import CompactedBronze
 from offerlake.sources.silver import export_csv, write_snapshot
-from offerlake.storage import path_exists, run_dir, stored
+from offerlake.storage import lasting_dir, path_exists, run_dir, stored
 
 KEYS = ["file_name", "pos"]
 
@@ -35,6 +36,16 @@ def quarantine_corrupt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.quarantine_corrupt(table(spark, tables_dir, "bronze_files"))
 
 
+def compact_bronze(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Merges the small Bronze files of each source and month; returns how many files and records each
+    part holds. Merged records lie under ``out``, by default one lasting place for each tables folder,
+    so that a second run finds nothing left to do."""
+    compacted = CompactedBronze(spark, out or lasting_dir(spark, "compacted_bronze", tables_dir))
+    compacted.compact(table(spark, tables_dir, "bronze_files"))
+    return compacted.merged_files().groupBy("source", "month").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("records").alias("records"))
+
+
 def detect_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     return harmonize.with_shape(_elements(spark, tables_dir)).select("file_name", "pos", "is_foreign")
 

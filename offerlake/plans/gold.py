@@ -12,10 +12,11 @@ from offerlake.functions.offers import batch_label, classify_zone as classify_zo
 from offerlake.functions.offers import parse_published_at as parse_published_at_col
 from offerlake.functions.offers import resolve_url as resolve_url_col
 from offerlake.functions.text import join_skills, missing_to_null
-from offerlake.operators import alerts, changes, marts, reports, upsert
+from offerlake.operators import alerts, changes, curation, harmonize, history, marts, matching, reports, upsert
 from offerlake.operators.dedup import dedup_keep_first as keep_first
 from offerlake.plans.catalog import table
-from offerlake.sources import silver
+from offerlake.rules import DEFAULT_RULES
+from offerlake.sources import bronze, silver
 from offerlake.storage import run_dir, work_root
 from offerlake.storage import stored as store
 
@@ -250,6 +251,37 @@ def publish_models(spark: SparkSession, stored_form: DataFrame, path: str) -> Da
     return spark.read.parquet(f"{path}/quality_report")
 
 
+def build_offer_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every state of each offer over all snapshots and the period it held, written as a table under ``out``."""
+    rows = silver.data_rows(_snapshots(spark, tables_dir))
+    states = history.offer_history(upsert.batch_from_silver(rows, F.lit(None).cast("timestamp_ntz")))
+    return _written(states, f"{out or run_dir(spark, 'offer_history')}/states")
+
+
+def merge_reposted_offers(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """One record per real job, written as a table under ``out``."""
+    offers = _stored(spark, tables_dir)
+    jobs = matching.merge_reposts(offers, matching.offer_repost_clusters(offers))
+    return _written(jobs, f"{out or run_dir(spark, 'merged_jobs')}/jobs")
+
+
+def retag_stored_offers(spark: SparkSession, tables_dir: str, vocabulary=DEFAULT_RULES.skills,
+                        out: str | None = None) -> DataFrame:
+    """Tags the stored offers with ``vocabulary`` and writes the table with the new skills as a new snapshot
+    to ``out``/offers; returns what changed for each offer."""
+    offers = _stored(spark, tables_dir)
+    records = harmonize.harmonize_fields(bronze.read_bronze_elements(table(spark, tables_dir, "bronze_files")))
+    retagged = store(curation.retag_offers(offers, records, vocabulary), "retagged_offers")
+    snapshot = retagged.withColumn("competences_tech", join_skills("skills")).select(*offers.columns)
+    snapshot.write.parquet(f"{out or run_dir(spark, 'retagged')}/offers")
+    return retagged.select(F.col("id_offre").alias("offer_id"), "retagged", "skills", "added", "removed")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def refresh_reports(spark: SparkSession, tables_dir: str, previous: DataFrame | None = None,
                     out: str | None = None) -> DataFrame:
     """Brings the zone, employer and skill reports up to date with the newest snapshot.
@@ -295,17 +327,13 @@ def route_alerts(spark: SparkSession, tables_dir: str, channels=None) -> DataFra
 
 def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Figures of one run. The Bronze files are parsed once, into a table that their figures are counted from."""
-    from offerlake.operators import curation as cur
-    from offerlake.operators import harmonize as har
-    from offerlake.sources import bronze
-
-    parsed = store(har.harmonize_files(bronze.parsed_files(table(spark, tables_dir, "bronze_files"))), "harmonized_bronze")
+    parsed = store(harmonize.harmonize_files(bronze.parsed_files(table(spark, tables_dir, "bronze_files"))), "harmonized_bronze")
     read = parsed.agg(
         F.count("pos").alias("records_read"),
         F.count("offer_id").alias("records_with_id"),
         F.count("reason").alias("unreadable_files"),
     )
-    kept = cur.curate(parsed.where(F.col("is_foreign").isNotNull()), ["file_name", "pos"]).agg(
+    kept = curation.curate(parsed.where(F.col("is_foreign").isNotNull()), ["file_name", "pos"]).agg(
         F.count(F.lit(1)).alias("records_kept"), F.count_distinct("offer_id").alias("distinct_kept")
     )
     snaps = _snapshots(spark, tables_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.operators import insights
+from offerlake.operators import closures, insights
 from offerlake.plans.catalog import table
 from offerlake.plans.curation import harmonize_fields
 from offerlake.sources import silver
@@ -54,3 +54,7 @@ def source_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_employer_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.review_employer_blocklist(harmonize_fields(spark, tables_dir))
+
+
+def find_closed_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return closures.find_closed_offers(table(spark, tables_dir, "stored_offers"), table(spark, tables_dir, "api_responses"))

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators import alerts, dashboard, reports
 from offerlake.plans.catalog import table
-from offerlake.storage import path_exists, work_root
+from offerlake.storage import lasting_dir, path_exists
 
 
 def _stored(spark, tables_dir):
@@ -94,7 +92,7 @@ def record_alerts(spark: SparkSession, tables_dir: str, out: str | None = None)
     tables folder; a second run finds its pairs there and adds nothing. An unreadable ledger is an
     error, not an empty one.
     """
-    out = out or f"{work_root(spark)}/offerlake/ledger/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    out = out or lasting_dir(spark, "ledger", tables_dir)
     given, receipts = _ledger(spark, tables_dir), _receipts(spark, tables_dir)
     ledger = given
     if path_exists(spark, out):

@@ -8,6 +8,7 @@ machine-local temporary folder, so a lost executor or a restarted job finds its
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import re
 import uuid
 
@@ -68,6 +69,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder, none if it doesn't exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def lasting_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """One place under the work root for what ``job`` keeps between runs over the same tables folder."""
+    return f"{work_root(spark)}/offerlake/{job}/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def configure(spark: SparkSession) -> None:
     """SQL settings the jobs rely on.
 
