@@ -44,41 +44,67 @@ def route(patterns: dict, wanted: dict, max_repeats: int) -> dict:
     way to send more is always over the lowest repetition that still reaches a quota:
     capacity is opened one repetition at a time, and flow is sent on shortest
     augmenting paths, which may move earlier words to another source.
+
+    Paths are searched among the sources, of which there are few, and not among the patterns. Sources
+    from which no open quota can be reached stay so, and are left out of later searches.
     """
     sent: dict = defaultdict(int)  # pattern, source: words
+    movable: dict = defaultdict(lambda: defaultdict(dict))  # from source, to source: patterns that could move words
     taken = dict.fromkeys(patterns, 0)
     room = {s: int(w) for s, w in wanted.items()}
-    of_source = defaultdict(list)
-    for p in patterns:
-        for s in p:
-            of_source[s].append(p)
+    closed: set = set()
+
+    def send(p, s, words):
+        before = sent[p, s]
+        sent[p, s] += words
+        for other in p:
+            if other != s and not before:
+                movable[s][other][p] = None
+            elif other != s and not sent[p, s]:
+                del movable[s][other][p]
+
+    def find_path(p):
+        """Sources from one of ``p`` to one with room, each of whose words can move to the next."""
+        came = {s: None for s in p if s not in closed}
+        queue = deque(came)
+        while queue:
+            at = queue.popleft()
+            if room.get(at, 0) > 0:
+                path = [at]
+                while came[path[-1]] is not None:
+                    path.append(came[path[-1]][0])
+                return path[::-1]
+            for step, movers in movable[at].items():
+                if movers and step not in came and step not in closed:
+                    came[step] = (at,)
+                    queue.append(step)
+        closed.update(came)
+        return None
+
     for repeat in range(1, max_repeats + 1):
         for p in patterns:
-            while (spare := repeat * patterns[p] - taken[p]) > 0:
-                came, queue, end = {("p", p): None}, deque([("p", p)]), None
-                while queue and end is None:
-                    kind, x = at = queue.popleft()
-                    if kind == "s" and room.get(x, 0) > 0:
-                        end = at
-                        break
-                    steps = [("s", s) for s in x] if kind == "p" else [("p", q) for q in of_source[x] if sent[q, x] > 0]
-                    for step in steps:
-                        if step not in came:
-                            came[step] = at
-                            queue.append(step)
-                if end is None:
-                    break
-                path = [end]
-                while came[path[-1]] is not None:
-                    path.append(came[path[-1]])
-                path.reverse()
-                back = [sent[path[i + 1][1], path[i][1]] for i in range(1, len(path) - 1, 2)]
-                amount = min([spare, room[end[1]], *back])
-                for i in range(0, len(path) - 1, 2):
-                    sent[path[i][1], path[i + 1][1]] += amount
-                    if i:
-                        sent[path[i][1], path[i - 1][1]] -= amount
-                room[end[1]] -= amount
+            while (spare := repeat * patterns[p] - taken[p]) > 0 and (path := find_path(p)):
+                amount = min(spare, room[path[-1]])
+                moves = []
+                for source, target in zip(path, path[1:]):
+                    movers, words = [], 0
+                    for q in movable[source][target]:
+                        movers.append(q)
+                        words += sent[q, source]
+                        if words >= amount:
+                            break
+                    amount = min(amount, words)
+                    moves.append((source, target, movers))
+                for source, target, movers in reversed(moves):
+                    left = amount
+                    for q in movers:
+                        words = min(left, sent[q, source])
+                        if words:
+                            send(q, source, -words)
+                            send(q, target, words)
+                            left -= words
+                send(p, path[0], amount)
+                room[path[-1]] -= amount
                 taken[p] += amount
     return taken
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,3 +56,12 @@ def test_too_many_patterns_and_empty_table(spark):
     with pytest.raises(ValueError):
         mix_sources(df, {"a": 1, "b": 1}, max_patterns=1)
     assert mix_sources(df.limit(0), {})[0].count() == 0
+
+
+def test_many_overlapping_patterns_fill_every_quota():
+    rng = random.Random(5)
+    patterns = {tuple(sorted(rng.sample(range(20), rng.randint(1, 8)))): rng.randint(0, 1000) for _ in range(20_000)}
+    wanted = dict.fromkeys(range(20), sum(patterns.values()) // 20)
+    taken = route(patterns, wanted, 3)
+    assert sum(taken.values()) == sum(wanted.values())
+    assert all(0 <= taken[p] <= size for p, size in patterns.items())
