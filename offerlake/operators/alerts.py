@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.text import missing_to_null
+from offerlake.operators.joins import without_known
 from offerlake.rules import DEFAULT_RULES, NOT_PROVIDED, NOT_PROVIDED_FEMININE, Rules
 
 # Alert message: heading, then one labelled line per field, the id in backticks and
@@ -89,7 +90,7 @@ def pending_alerts(new_rows: DataFrame, ledger: DataFrame) -> DataFrame:
         .agg(F.min("row_no").alias("row_no"))
     )
     alerted = ledger.select(F.col("id_offre").alias("offer_id"))
-    return first.join(alerted, "offer_id", "left_anti")
+    return without_known(first, alerted, ["offer_id"])
 
 
 def unsent_pairs(messages: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.offers import classify_zone, resolve_url
 from offerlake.functions.text import missing_to_null, split_skills
+from offerlake.operators.joins import without_known
 from offerlake.rules import DEFAULT_RULES, Rules
 
 TABLE_COLUMNS = [
@@ -148,7 +149,7 @@ def upsert_offers(table: DataFrame, batch: DataFrame) -> DataFrame:
 
 def new_offers(batch_rows: DataFrame, table_ids: DataFrame) -> DataFrame:
     """Batch rows whose offer_id the table does not hold (repeats kept)."""
-    return batch_rows.join(table_ids.select("offer_id"), "offer_id", "left_anti")
+    return without_known(batch_rows, table_ids, ["offer_id"])
 
 
 def output(table: DataFrame) -> DataFrame:
