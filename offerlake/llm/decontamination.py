@@ -1,92 +1,82 @@
 """Finding benchmark passages in training documents with a positional inverted index.
 
-Every window of consecutive benchmark words is looked up by its rarest word, an anchor.
-The index stores the postings of all anchors in the training documents: document,
-position, and the words next to it. A posting and an anchor are laid over each other at
-the same offset, and the run of equal words around them tells which windows occur
-there. Frequent words are never looked up on their own unless a window has no others.
+The index lists for every word of the documents where it stands: document and position, sorted
+by word. Each task writes the lists of its own documents, so that building the index moves no rows. The
+words of each document are kept in their order beside it.
+
+A window of benchmark words is looked up by its rarest words. Their lists are shifted by
+the places that the words have in the benchmark and intersected: only where two of them agree can the
+window occur. There, the words around are compared. An index answers any number of benchmarks.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.text import ascii_lower, attach, version, words
+from offerlake.llm.text import ascii_lower, version, words
 from offerlake.storage import stored
 
 # Separators between words: every ASCII character that is neither letter nor digit (after lower-casing).
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
-# Slots per anchor in the table that tells most other words from anchors.
-_SLOTS = 32
-_DOC = ["id", "version"]
 
 
-def _words(text: Column) -> Column:
-    return words(ascii_lower(F.coalesce(text, F.lit(""))), SEPARATORS)
+class PositionalIndex(NamedTuple):
+    """documents: doc (number), id, version, words (hashes in order). postings: term (hash), doc, pos."""
 
+    documents: DataFrame
+    postings: DataFrame
+
+
+def _words(text: Column) -> Column:
+    return F.transform(words(ascii_lower(F.coalesce(text, F.lit(""))), SEPARATORS), lambda w: F.xxhash64(w))
 
-def _around(tokens: Column, i: Column, reach: int) -> dict[str, Column]:
-    """Up to ``reach`` words before position ``i`` (nearest first) and after it."""
-    before = F.slice(tokens, F.greatest(i - reach + 1, F.lit(1)), F.least(i, F.lit(reach)))
-    return {"before": F.reverse(before), "after": F.slice(tokens, i + 2, reach)}
 
+def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> PositionalIndex:
+    """Stores the index of all words of ``docs``. Words are told apart by 64-bit hashes."""
+    text = F.coalesce(text_col, F.lit(""))
+    documents = stored(docs.select(
+        F.monotonically_increasing_id().alias("doc"), F.col(id_col).alias("id"), version(text).alias("version"),
+        _words(text).alias("words")), "indexed_documents")
+    places = documents.select("doc", F.posexplode("words").alias("pos", "term"))
+    return PositionalIndex(documents, stored(places.select("term", "doc", "pos").sortWithinPartitions("term"), "postings"))
 
-def benchmark_anchors(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
-    """term, item, before, after and width for the rarest word of every window of ``items``.
-    An item shorter than ``window`` is one window; an item without words has none."""
-    tokens = stored(items.where(F.size("tokens") > 0).dropDuplicates(["item", "tokens"]), "benchmark_items", items.count())
-    places = tokens.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0))).first()[0]
-    vocabulary = stored(tokens.select(F.explode("tokens").alias("term")).distinct(), "benchmark_terms", places)
-    seen = docs.select(F.explode("tokens").alias("term")).join(vocabulary, "term")
-    counts = stored(seen.groupBy("term").agg(F.count(F.lit(1)).alias("n")), "benchmark_terms", places)
 
-    placed = tokens.select("item", "tokens", F.posexplode("tokens").alias("pos", "term"))
-    common = placed.join(counts, "term", "left").groupBy("item", "tokens").agg(
-        F.array_sort(F.collect_list(F.struct("pos", F.coalesce("n", F.lit(0)).alias("n")))).alias("ranked"))
-    width = F.least(F.size("tokens"), F.lit(window))
+def _lookups(items: DataFrame, postings: DataFrame, spare: Column) -> DataFrame:
+    """term, no and at (place in the item) of the rarest words of every window, two more than ``spare``.
+    Words that no document holds are left out."""
+    placed = items.select("no", F.posexplode("words").alias("at", "term"))
+    counts = postings.join(placed.select("term").distinct(), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    ranked = placed.join(counts, "term").groupBy("no").agg(F.collect_list(F.struct("n", "at", "term")).alias("ranked"))
+    starts = F.sequence(F.lit(0), F.size("words") - F.col("width"))
 
     def rarest(start: Column) -> Column:
-        part = F.slice(F.col("counts"), start, F.col("width"))
-        return start + F.array_position(part, F.array_min(part)).cast("int") - 2
-
-    wide = common.select("item", "tokens", F.col("ranked.n").alias("counts"), width.alias("width"))
-    starts = F.sequence(F.lit(1), F.size("tokens") - F.col("width") + 1)
-    picked = wide.select("item", "tokens", "width", F.explode(F.array_distinct(F.transform(starts, rarest))).alias("pos"))
-    around = _around(F.col("tokens"), F.col("pos"), window - 1)
-    anchors = picked.select(
-        F.get("tokens", F.col("pos")).alias("term"), "item", "width", *[c.alias(n) for n, c in around.items()])
-    return stored(anchors, "benchmark_anchors", places)
-
-
-def _anchor_test(anchors: DataFrame):
-    """A quick test for words that may be anchors, from a table of 32 bytes per anchor. It
-    passes all anchors and about one in a thousand other words."""
-    terms = anchors.select("term").distinct()
-    size = terms.count() * _SLOTS + 1
-
-    def slots(w: Column) -> list[Column]:
-        h = F.xxhash64(w)
-        return [F.pmod(h, F.lit(size)), F.pmod(F.shiftrightunsigned(h, 32), F.lit(size))]
-
-    table = bytearray(size)
-    for row in terms.select(F.explode(F.array(*slots(F.col("term")))).alias("slot")).distinct().collect():
-        table[row["slot"]] = 1
-    taken = lambda slot: F.substr(F.lit(table), slot.cast("int") + 1, F.lit(1)) == F.lit(bytearray(b"\1"))
-    return lambda w: taken(slots(w)[0]) & taken(slots(w)[1])
-
-
-def positional_index(docs: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
-    """n_words and the postings of possible anchors per document."""
-    may_be = _anchor_test(anchors)
-    tokens = F.col("tokens")
-    places = F.filter(F.sequence(F.lit(0), F.size(tokens) - 1), lambda i: may_be(F.get(tokens, i)))
-    found = docs.select(*_DOC, "tokens", F.when(F.size(tokens) > 0, places).alias("places"))
-    posting = lambda i: F.struct(
-        i.alias("pos"), F.get(tokens, i).alias("term"),
-        *[c.alias("doc_" + n) for n, c in _around(tokens, i, window - 1).items()])
-    return found.select(*_DOC, F.size(tokens).cast("long").alias("n_words"),
-                        F.transform("places", posting).alias("postings"))
+        inside = F.filter("ranked", lambda w: (w["at"] >= start) & (w["at"] < start + F.col("width")))
+        return F.slice(F.array_sort(inside), 1, spare + 2)
+
+    picked = F.array_distinct(F.flatten(F.transform(starts, rarest)))
+    return items.join(ranked, "no").select("no", (F.size("words") == 1).alias("single"), F.inline(picked)).drop("n")
+
+
+def _intersect(lookups: DataFrame, postings: DataFrame, reach: int) -> DataFrame:
+    """no, at, doc and pos where two words of an item stand about as far apart in a document as in
+    the item, or where its single word stands."""
+    start, span = F.col("pos") - F.col("at"), 4 * reach + 2
+    # Starts that differ by half a span or less share one of two overlapping ranges.
+    ranges = F.array(F.floor(start / span) * 2, F.floor(start / span + 0.5) * 2 + 1)
+    shifted = postings.join(lookups, "term").select("no", "single", "doc", "at", "pos", F.explode(ranges).alias("range"))
+    met = shifted.groupBy("doc", "no", "range").agg(
+        F.collect_list(F.struct("at", "pos")).alias("places"), F.min("at").alias("first"), F.max("at").alias("last"),
+        F.first("single").alias("single"))
+    return met.where("single or first < last").select("doc", "no", F.inline("places")).distinct()
+
+
+def _around(tokens: Column, i: Column, reach: int) -> dict[str, Column]:
+    """Up to ``reach`` words before position ``i`` (nearest first) and after it."""
+    before = F.slice(tokens, F.greatest(i - reach + 1, F.lit(1)), F.least(i, F.lit(reach)))
+    return {"before": F.reverse(before), "after": F.slice(tokens, i + 2, reach)}
 
 
 def _agreement(a: str, b: str) -> Column:
@@ -96,6 +86,16 @@ def _agreement(a: str, b: str) -> Column:
     return F.when(first > 0, first - 1).otherwise(F.size(same)).cast("int")
 
 
+def _close(near_share: float) -> Column:
+    """True if ``near_share`` of the words of a window around a place stand around it in the document."""
+    here = F.array("term")
+    region, near = F.concat(F.reverse("before"), here, "after"), F.concat("doc_before", here, "doc_after")
+    present = F.transform(region, lambda w: F.array_contains(near, w))
+    starts = F.sequence(F.lit(1), F.size(region) - F.col("width") + 1)
+    return F.exists(starts, lambda s: F.size(F.filter(F.slice(present, s, F.col("width")), lambda p: p))
+                    >= near_share * F.col("width"))
+
+
 def _covered(spans: Column) -> Column:
     """Number of positions in the union of sorted (first, last) spans."""
     start = F.struct(F.lit(-1).alias("last"), F.lit(0).cast("long").alias("n"))
@@ -108,44 +108,55 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, start, add, lambda s: s["n"])
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       item_col: str = "item_id", item_text_col: str = "text", window: int = 13,
-                       near_share: float = 0.8) -> DataFrame:
-    """Benchmark passages in each document.
-
-    Returns ``id_col``, version (hash of the text), n_words, n_hit (words inside an
-    occurrence of ``window`` consecutive words of an item, or of a whole shorter item),
-    items (sorted distinct ids of those items as text) and near_items (items of which
-    ``near_share`` of the words around an anchor stand around it in the document too, in
-    any order). One row per document; rows with equal id (null included) and text are one
-    document. Null and empty texts have no words. Items without an id count for n_hit but
-    are not listed. Other columns are ignored.
+def find_passages(index: PositionalIndex, benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text",
+                  window: int = 13, near_share: float = 0.8) -> DataFrame:
+    """Benchmark passages in each indexed document.
+
+    Returns id, version (hash of the text), n_words, n_hit (words inside an occurrence of
+    ``window`` consecutive words of an item, or of a whole shorter item), items (sorted
+    distinct ids of those items as text) and near_items (items of which ``near_share`` of
+    the words of a window stand within a window's length of each other, in any order). One row per document; rows
+    with equal id (null included) and text are one document. Null and empty texts have no
+    words. Items without an id count for n_hit but are not listed. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    tokens = texts.select("id", version(F.col("text")).alias("version"), _words(F.col("text")).alias("tokens"))
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), _words(F.col(item_text_col)).alias("tokens"))
-    anchors = benchmark_anchors(items, tokens, window)
-    index = stored(positional_index(tokens, anchors, window), "positional_index")
-
-    laid = index.select(*_DOC, F.inline("postings")).join(anchors, "term").select(
-        *_DOC, "pos", "item", "width", _agreement("before", "doc_before").alias("left"),
-        _agreement("after", "doc_after").alias("right"),
-        (F.size(F.array_intersect(F.concat("before", "after"), F.concat("doc_before", "doc_after")))
-         >= near_share * F.size(F.array_distinct(F.concat("before", "after")))).alias("near"),
+    read = benchmark.select(F.col(item_col).cast("string").alias("item"), _words(F.col(text_col)).alias("words"))
+    width = F.least(F.size("words"), F.lit(window))
+    items = stored(read.where(F.size("words") > 0).distinct().select(
+        F.monotonically_increasing_id().alias("no"), "item", "words", width.alias("width")), "benchmark_items")
+    spare = F.col("width") - F.ceil(near_share * F.col("width")).cast("int")
+    lookups = stored(_lookups(items, index.postings, spare), "benchmark_lookups")
+    met = stored(_intersect(lookups, index.postings, window - 1), "benchmark_places")
+
+    by_doc = met.groupBy("doc").agg(F.collect_list(F.struct("no", "at", "pos")).alias("places"))
+    tokens = F.col("words")
+    in_doc = lambda p: F.struct(
+        p["no"].alias("no"), p["at"].alias("at"), p["pos"].alias("pos"), F.get(tokens, p["pos"]).alias("term"),
+        *[c.alias("doc_" + n) for n, c in _around(tokens, p["pos"], window - 1).items()])
+    read_there = index.documents.select("doc", "words").join(by_doc, "doc").select("doc", F.inline(F.transform("places", in_doc)))
+    in_item = [c.alias(n) for n, c in _around(tokens, F.col("at"), window - 1).items()]
+    laid = read_there.join(items, "no").select("*", *in_item).select(
+        "doc", "pos", "item", "width", _agreement("before", "doc_before").alias("left"),
+        _agreement("after", "doc_after").alias("right"), _close(near_share).alias("near"),
     ).withColumn("exact", F.col("left") + F.col("right") + 1 >= F.col("width")).where("exact or near")
     span = F.struct((F.col("pos") - F.col("left")).alias("first"), (F.col("pos") + F.col("right")).alias("last"))
-    hits = laid.groupBy(*_DOC).agg(
+    hits = laid.groupBy("doc").agg(
         F.array_sort(F.collect_set(F.when(F.col("exact"), span))).alias("spans"),
         F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("item")))).alias("items"),
         F.array_sort(F.collect_set(F.when(F.col("near"), F.col("item")))).alias("near_items"),
     )
-    all_docs = index.select(*_DOC, "n_words").dropDuplicates(_DOC)
+    all_docs = index.documents.select("doc", "id", "version", F.size("words").cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
-    return attach(all_docs, hits).select(
-        F.col("id").alias(id_col), "version", "n_words",
-        F.coalesce(_covered(F.col("spans")), F.lit(0)).alias("n_hit"),
-        F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items"),
-    )
+    return all_docs.join(hits, "doc", "left").dropDuplicates(["id", "version"]).select(
+        "id", "version", "n_words", F.coalesce(_covered(F.col("spans")), F.lit(0)).alias("n_hit"),
+        F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items"))
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       item_col: str = "item_id", item_text_col: str = "text", window: int = 13,
+                       near_share: float = 0.8) -> DataFrame:
+    """Indexes ``docs`` and returns what :func:`find_passages` finds there, with the id under its own name."""
+    index = index_documents(docs, id_col, text_col)
+    return find_passages(index, benchmark, item_col, item_text_col, window, near_share).withColumnRenamed("id", id_col)
 
 
 def contaminated(share: int = 20) -> Column:

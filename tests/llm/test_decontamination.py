@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from offerlake.llm.decontamination import find_contamination
+from offerlake.llm.decontamination import find_contamination, find_passages, index_documents
 from tests.llm.samples import SCHEMA, documents, made_up_text
 from tests.llm.test_lines import LOWER
 
@@ -53,3 +53,26 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert {r["n_hit"] for r in find_contamination(docs, bench).collect()} == {0}
     assert find_contamination(docs.limit(0), bench).count() == 0
+
+
+def test_changed_and_moved_words_are_near(spark):
+    rng = random.Random(8)
+    item = "w1 w2 w3 w4 w5 w6 w7 w8 w9 w10 w11 w12 w13".split()
+    changed = [*item[:6], "nowhereelse", *item[7:]]
+    texts = {
+        "same": item, "changed": changed, "inserted": [*item[:5], "red", *item[5:]],
+        "moved": [*item[6:], *item[:6]], "half": [*item[:7], *["red"] * 6], "clean": ["red"] * 13}
+    docs = spark.createDataFrame([(k, made_up_text(rng, 30) + " ".join(t) + " " + made_up_text(rng, 30))
+                                  for k, t in texts.items()], "doc_id string, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {r["doc_id"]: (r["items"], r["near_items"]) for r in find_contamination(docs, bench).collect()}
+    assert got == {"same": (["1"], ["1"]), "changed": ([], ["1"]), "inserted": ([], ["1"]), "moved": ([], ["1"]),
+                   "half": ([], []), "clean": ([], [])}
+
+
+def test_one_index_answers_several_benchmarks(spark):
+    docs = spark.createDataFrame([(1, "red green blue"), (2, "green moor"), (3, None)], "doc_id long, text string")
+    index = index_documents(docs)
+    for text, want in (("Green, blue", {1}), ("green", {1, 2}), ("blue green", set())):
+        bench = spark.createDataFrame([(7, text)], "item_id long, text string")
+        assert {r["id"] for r in find_passages(index, bench).collect() if r["n_hit"]} == want
