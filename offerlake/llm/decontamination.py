@@ -11,6 +11,7 @@ window occur. There, the words around are compared. An index answers any number
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -86,14 +87,24 @@ def _agreement(a: str, b: str) -> Column:
     return F.when(first > 0, first - 1).otherwise(F.size(same)).cast("int")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is worked out once however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _close(near_share: float) -> Column:
     """True if ``near_share`` of the words of a window around a place stand around it in the document."""
     here = F.array("term")
     region, near = F.concat(F.reverse("before"), here, "after"), F.concat("doc_before", here, "doc_after")
-    present = F.transform(region, lambda w: F.array_contains(near, w))
-    starts = F.sequence(F.lit(1), F.size(region) - F.col("width") + 1)
-    return F.exists(starts, lambda s: F.size(F.filter(F.slice(present, s, F.col("width")), lambda p: p))
-                    >= near_share * F.col("width"))
+    present = _once(near, lambda n: F.transform(region, lambda w: F.array_contains(n, w).cast("int")))
+    least = near_share * F.col("width")
+
+    def any_window(p: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(p) - F.col("width") + 1)
+        held = lambda s: F.aggregate(F.slice(p, s, F.col("width")), F.lit(0), lambda a, b: a + b)
+        return (F.aggregate(p, F.lit(0), lambda a, b: a + b) >= least) & F.exists(starts, lambda s: held(s) >= least)
+
+    return _once(present, any_window)
 
 
 def _covered(spans: Column) -> Column:
@@ -129,10 +140,9 @@ def find_passages(index: PositionalIndex, benchmark: DataFrame, item_col: str =
 
     by_doc = met.groupBy("doc").agg(F.collect_list(F.struct("no", "at", "pos")).alias("places"))
     tokens = F.col("words")
-    in_doc = lambda p: F.struct(
-        p["no"].alias("no"), p["at"].alias("at"), p["pos"].alias("pos"), F.get(tokens, p["pos"]).alias("term"),
-        *[c.alias("doc_" + n) for n, c in _around(tokens, p["pos"], window - 1).items()])
-    read_there = index.documents.select("doc", "words").join(by_doc, "doc").select("doc", F.inline(F.transform("places", in_doc)))
+    in_doc = [c.alias("doc_" + n) for n, c in _around(tokens, F.col("pos"), window - 1).items()]
+    read_there = index.documents.select("doc", "words").join(by_doc, "doc").select("doc", "words", F.inline("places")).select(
+        "doc", "no", "at", "pos", F.get(tokens, F.col("pos")).alias("term"), *in_doc)
     in_item = [c.alias(n) for n, c in _around(tokens, F.col("at"), window - 1).items()]
     laid = read_there.join(items, "no").select("*", *in_item).select(
         "doc", "pos", "item", "width", _agreement("before", "doc_before").alias("left"),
