@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.text import ascii_lower, version, words
+from offerlake.llm.text import ascii_lower, stored_tidily, version, words
 from offerlake.storage import stored
 
 # Separators between words: every ASCII character that is neither letter nor digit (after lower-casing).
@@ -63,7 +63,7 @@ def _lookups(items: DataFrame, postings: DataFrame, spare: Column) -> DataFrame:
 
 def _intersect(lookups: DataFrame, postings: DataFrame, reach: int) -> DataFrame:
     """no, at, doc and pos where two words of an item stand about as far apart in a document as in
-    the item, or where its single word stands."""
+    the item, or where its single word stands. Places may repeat."""
     start, span = F.col("pos") - F.col("at"), 4 * reach + 2
     # Starts that differ by half a span or less share one of two overlapping ranges.
     ranges = F.array(F.floor(start / span) * 2, F.floor(start / span + 0.5) * 2 + 1)
@@ -71,7 +71,7 @@ def _intersect(lookups: DataFrame, postings: DataFrame, reach: int) -> DataFrame
     met = shifted.groupBy("doc", "no", "range").agg(
         F.collect_list(F.struct("at", "pos")).alias("places"), F.min("at").alias("first"), F.max("at").alias("last"),
         F.first("single").alias("single"))
-    return met.where("single or first < last").select("doc", "no", F.inline("places")).distinct()
+    return met.where("single or first < last").select("doc", "no", F.inline("places"))
 
 
 def _around(tokens: Column, i: Column, reach: int) -> dict[str, Column]:
@@ -136,9 +136,9 @@ def find_passages(index: PositionalIndex, benchmark: DataFrame, item_col: str =
         F.monotonically_increasing_id().alias("no"), "item", "words", width.alias("width")), "benchmark_items")
     spare = F.col("width") - F.ceil(near_share * F.col("width")).cast("int")
     lookups = stored(_lookups(items, index.postings, spare), "benchmark_lookups")
-    met = stored(_intersect(lookups, index.postings, window - 1), "benchmark_places")
+    met = _intersect(lookups, index.postings, window - 1)
+    by_doc = stored_tidily(met.groupBy("doc").agg(F.collect_set(F.struct("no", "at", "pos")).alias("places")), "benchmark_places")
 
-    by_doc = met.groupBy("doc").agg(F.collect_list(F.struct("no", "at", "pos")).alias("places"))
     tokens = F.col("words")
     in_doc = [c.alias("doc_" + n) for n, c in _around(tokens, F.col("pos"), window - 1).items()]
     read_there = index.documents.select("doc", "words").join(by_doc, "doc").select("doc", "words", F.inline("places")).select(

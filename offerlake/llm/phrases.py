@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.llm.batches import Words, byte_set, joined, slices
-from offerlake.llm.suffix_tree import _stored
+from offerlake.llm.text import stored_tidily
 
 # Text bytes handled at once, when cutting and when counting, and the average number of words between two triggers.
 _CUT = 1 << 21
@@ -108,12 +108,12 @@ def phrase_counts(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
 
     The longest runs are counted in a pass of their own, each pass leaving no shuffle files to the next."""
     chunks = docs.mapInArrow(_chunks(longest - 1), "lang string, chunk string, last boolean, n long")
-    dictionary = _stored(chunks.groupBy("lang", "chunk", "last").agg(F.sum("n").alias("n")), "chunks")
+    dictionary = stored_tidily(chunks.groupBy("lang", "chunk", "last").agg(F.sum("n").alias("n")), "chunks")
     passes = []
     for lengths in (range(longest), range(longest, longest + 1)):
         runs = dictionary.mapInArrow(_runs(longest, lengths), "lang string, phrase string, n long")
         counts = runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-        passes.append(_stored(counts.where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrases"))
+        passes.append(stored_tidily(counts.where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrases"))
     return passes[0].unionByName(passes[1])
 
 

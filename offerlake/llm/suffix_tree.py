@@ -25,8 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.text import version
-from offerlake.storage import stored
+from offerlake.llm.text import stored_tidily, version
 
 # The end of a text, counted like a word.
 _END = b""
@@ -48,17 +47,6 @@ def _tokens(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), _END]
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    """Stores ``df``; Spark then removes the shuffle files of that, which nothing reads again."""
-    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(name)
-    conf.set(name, "true")
-    try:
-        return stored(df.select("*"), label)
-    finally:
-        conf.set(name, before)
-
-
 def _pack(values: np.ndarray) -> bytes:
     """Compressed numbers, the first bytes of all before the second ones."""
     columns = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
@@ -231,7 +219,7 @@ def _grow(above: DataFrame, runs: DataFrame, min_divergence: float) -> tuple[Dat
     split = runs.withColumns({"context": F.shiftright("key", _WORD_BITS), "word": F.col("key").bitwiseAND((1 << _WORD_BITS) - 1)})
     contexts = above.select(F.col("number").alias("context"), F.col("n").alias("context_n"), F.col("suffix").alias("after"))
     shorter = above.select(F.col("key").alias("shorter"), F.col("number").alias("suffix"), F.col("logp").alias("general"), "alone")
-    listed = _stored(split.join(contexts, "context").withColumn("shorter", F.shiftleft("after", _WORD_BITS) + F.col("word")).join(
+    listed = stored_tidily(split.join(contexts, "context").withColumn("shorter", F.shiftleft("after", _WORD_BITS) + F.col("word")).join(
         shorter, "shorter").select("number", "key", "n", "context", "suffix", "general", "alone",
                                    ((F.col("n") - _DISCOUNT) / F.col("context_n")).alias("own")), "word_runs")
     own, general = F.col("own"), F.col("general")
@@ -240,11 +228,11 @@ def _grow(above: DataFrame, runs: DataFrame, min_divergence: float) -> tuple[Dat
         F.sum(own * (F.log10(own) - general)).alias("divergence"))
     least = F.lit(1e-12)
     backoff = F.log10(F.greatest("left", least) / F.greatest("general_left", least))
-    joining = _stored(sums.withColumn("backoff", backoff).where(
+    joining = stored_tidily(sums.withColumn("backoff", backoff).where(
         F.col("divergence") + F.col("left") * F.col("backoff") >= min_divergence).select("context", "backoff"), "word_contexts")
     logp = F.when(F.col("backoff").isNotNull(), F.log10(own)).otherwise(general)
     grown = listed.join(joining, "context", "left").select("number", "key", "n", "suffix", logp.alias("logp"), "alone")
-    return _stored(grown, "word_runs"), joining.withColumnRenamed("context", "number")
+    return stored_tidily(grown, "word_runs"), joining.withColumnRenamed("context", "number")
 
 
 def _translate(parts: int, length: int):
@@ -312,20 +300,20 @@ def score_texts(docs: DataFrame, train: str, id_col: str = "doc_id", text_col: s
     kind = docs.schema[id_col].dataType.simpleString()
     cut = texts.mapInArrow(_cut, f"ids array<{kind}>, versions array<long>, train array<boolean>, sizes array<long>, "
                                  "places binary, words binary")
-    chunks = _stored(cut.withColumn("chunk", F.monotonically_increasing_id()), "text_chunks")
+    chunks = stored_tidily(cut.withColumn("chunk", F.monotonically_increasing_id()), "text_chunks")
     size = chunks.select(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).agg(F.sum("n")).first()[0] or 0
     parts = size // _PART + 1
     asked = "part long, chunk long, keys binary, counts binary"
     listing = f"{_ANSWER}, keys array<long>, counts array<long>, total long, distinct long"
 
     def answered(questions: DataFrame, words: bool = False) -> DataFrame:
-        return _stored(questions.groupBy("part").applyInArrow(_answer(parts, max(min_count, 1), words), listing), "run_numbers")
+        return stored_tidily(questions.groupBy("part").applyInArrow(_answer(parts, max(min_count, 1), words), listing), "run_numbers")
 
     bare = chunks.select("chunk", "train", "sizes", "places")
     rounds = [answered(chunks.select("chunk", "train", "sizes", "places", "words").mapInArrow(_ask_words(parts), asked), True)]
     total, distinct = rounds[0].agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     alone = F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1)))
-    level = _stored(_frequent(rounds[0], parts).select(
+    level = stored_tidily(_frequent(rounds[0], parts).select(
         "number", F.col("number").alias("key"), "n", F.lit(0).cast("long").alias("suffix"), alone.alias("logp"), alone.alias("alone")), "word_runs")
 
     valued = []

@@ -1,4 +1,4 @@
-"""Column expressions shared by the corpus operators."""
+"""Column expressions and storage shared by the corpus operators."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.storage import stored
+
 # Blank characters that separate words: space, tab, line feed, vertical tab, form feed, return.
 BLANKS = " \t\n\x0b\f\r"
 BLANK_CLASS = r"[\x20\x09-\x0D]"
@@ -42,3 +44,14 @@ def attach(rows: DataFrame, results: DataFrame, keys: tuple[str, ...] = ("id", "
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
     return rows.join(renamed, same, "left").drop(*[f"_{k}" for k in keys])
+
+
+def stored_tidily(df: DataFrame, label: str) -> DataFrame:
+    """Stores ``df``; Spark then removes the shuffle files of that, which nothing reads again."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return stored(df.select("*"), label)
+    finally:
+        conf.set(name, before)
