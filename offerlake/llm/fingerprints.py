@@ -8,7 +8,8 @@ distance thus becomes the number of ticks at which two notes differ.
 
 A fingerprint keeps one byte of the note at each of 64 sampled ticks. A sample is drawn evenly from the
 whole walk, however long, such that walks of similar length mostly share it. Near copies
-are then found where a few samples in a row agree, and verified by all of them.
+are then found where a few samples in a row agree, which those of near copies always do
+somewhere, and verified by all of them.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.text import version
+from offerlake.llm.tiles import Forest
 from offerlake.operators.components import component_labels
 from offerlake.storage import stored
 
@@ -35,6 +38,9 @@ _PERIOD = 1 << 8
 # Characters walked at once. Below so many texts a plain loop is faster than one over arrays.
 _SLICE = 1 << 22
 _FEW = 100
+# Fingerprints in a tile, and pairs of them compared at once.
+TILE = 1 << 12
+_CELLS = 1 << 16
 
 
 def _stays() -> np.ndarray:
@@ -145,22 +151,63 @@ def likeness(a: str, b: str) -> Column:
     return sum((p.cast("int") for p in pairs[1:]), pairs[0].cast("int")) / float(len(pairs))
 
 
-def link_fingerprints(prints: DataFrame, least: float) -> DataFrame:
-    """Edges (a, b) between near-equal fingerprints; ``prints`` has distinct ones and a long node each.
-
-    Bands of 4 samples, and of 8 to part the unlike members of crowded bands, gather
-    candidates. Each is verified against the first member of its band, so that a crowd costs no more than its size.
+def _crowd_links(most: int):
+    """Links within parts of crowds, as a tree for each group found. ``apart`` is how many samples of a member
+    differ from the first one's, so members whose numbers lie more than ``most`` apart can't be linked."""
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["band", "left", "right", "apart"], ignore_index=True)
+        prints = np.frombuffer(bytes.fromhex("".join(rows["fingerprint"])), np.uint8).reshape(len(rows), -1)
+        apart, nodes = rows["apart"].to_numpy(), rows["node"].to_numpy()
+        starts = np.flatnonzero(~rows.duplicated(["band", "left", "right"]).to_numpy())
+        found = []
+        for start, end in zip(starts, [*starts[1:], len(rows)]):
+            forest, at = Forest(end - start), start + np.searchsorted(apart[start:end], most, "right")
+            while at < end:
+                low = start + np.searchsorted(apart[start:end], apart[at] - most)
+                stop = min(end, at + max(1, _CELLS // (end - low)))
+                differ = (prints[at:stop, None] != prints[None, low:stop]).view(np.uint64)
+                x, y = np.nonzero(np.bitwise_count(differ).sum(2) <= most)
+                forest.link(at - start + x, low - start + y)
+                at = stop
+            tied = np.flatnonzero(forest.label != np.arange(end - start))
+            found.append((nodes[start + tied], nodes[start + forest.label[tied]]))
+        return pd.DataFrame({"a": np.concatenate([a for a, _ in found]), "b": np.concatenate([b for _, b in found])})
+
+    return links
+
+
+def link_fingerprints(prints: DataFrame, least: float, tile: int = TILE) -> DataFrame:
+    """Edges (a, b) that connect all fingerprints with a likeness of ``least`` or more, possibly through others.
+    ``prints`` has distinct ones and a long node each.
+
+    Samples are cut into one band more than may differ, so that linked fingerprints share a whole band. Members of
+    a band are compared with its first one. Those unlike it are then compared with the other members, in
+    parts of two tiles, so that a crowd of near copies costs no more than its size and no task gets a whole crowd.
     """
-    width = 2 * WALKS * SAMPLES
-    twice = F.concat("fingerprint", "fingerprint")
-    bands = F.array(*[F.xxhash64(F.lit(i), F.substring(twice, i + 1, 2 * n)) for n in (4, 8) for i in range(0, width, 2 * n)])
+    width = WALKS * SAMPLES
+    most = sum((width - k) / width >= least for k in range(1, width + 1))
+    cuts = [i * width // (most + 1) for i in range(most + 2)]
+    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("fingerprint", 2 * i + 1, 2 * (j - i))) for i, j in zip(cuts, cuts[1:])])
     spread = prints.select("node", F.explode(bands).alias("band"))
-    first = spread.groupBy("band").agg(F.min("node").alias("other"), F.max("node").alias("most")).where(
-        F.col("other") < F.col("most")).select("band", "other")
-    pairs = spread.join(first, "band").where(F.col("node") != F.col("other")).select("node", "other").distinct()
-    for side, name in (("node", "x"), ("other", "y")):
-        pairs = pairs.join(prints.select(F.col("node").alias(side), F.col("fingerprint").alias(name)), side)
-    return pairs.where(likeness("x", "y") >= least).select(F.col("node").alias("a"), F.col("other").alias("b"))
+    first = spread.groupBy("band").agg(F.min("node").alias("other"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = spread.join(first, "band").where(F.col("node") != F.col("other"))
+    for side, name in (("node", "fingerprint"), ("other", "first")):
+        members = members.join(prints.select(F.col("node").alias(side), F.col("fingerprint").alias(name)), side)
+    apart = F.round((1 - likeness("fingerprint", "first")) * width).cast("int")
+    members = stored(members.select("band", "size", "node", "other", "fingerprint", apart.alias("apart")), "fingerprint_bands")
+    near = members.where(F.col("apart") <= most).select(F.col("node").alias("a"), F.col("other").alias("b"))
+
+    mixed = members.groupBy("band").agg(F.max("apart").alias("furthest")).where(F.col("furthest") > most).select("band")
+    tiles = F.ceil(F.col("size") / tile).cast("int")
+    own = F.pmod(F.xxhash64("node"), tiles).cast("int")
+    others = F.when(tiles == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), tiles - 1), F.col("own")))
+    parts = stored(members.join(mixed, "band").withColumn("own", own).withColumn("other", F.explode(others)).select(
+        "band", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "node", "fingerprint", "apart"),
+        "fingerprint_crowds")
+    # Small parts share a group.
+    group = F.pmod(F.xxhash64("band", "left", "right"), F.lit(parts.count() // tile + 1))
+    return near.unionByName(parts.groupBy(group).applyInPandas(_crowd_links(most), "a long, b long"))
 
 
 def near_copies(prints: DataFrame, id_col: str = "doc_id", least: float = 0.8) -> DataFrame:

@@ -76,6 +76,44 @@ def test_near_copies_find_nine_tenths_of_links(spark):
     assert all(group[group[i]] == group[i] <= i for i in group)
 
 
+def groups(nodes, links):
+    """The smallest node tied to each, with ``links`` in any order."""
+    label = {n: n for n in nodes}
+    for _ in nodes:
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return label
+
+
+def test_links_members_unlike_the_first_of_their_bands(spark):
+    # Fingerprints made up for the test: two near copies, and others that share half of one and have smaller nodes.
+    rng = random.Random(6)
+    text = rng.randbytes(64)
+    copy = bytes(c ^ (i % 6 == 0) for i, c in enumerate(text))
+    rows = [(i, bytes(c if (j - 8 * i) % 64 < 32 else rng.randrange(256) for j, c in enumerate(text)).hex()) for i in range(8)]
+    rows += [(100, text.hex()), (101, copy.hex())]
+    found = fp.link_fingerprints(spark.createDataFrame(rows, "node long, fingerprint string"), 0.8).collect()
+    assert {frozenset(r) for r in found} == {frozenset((100, 101))}
+
+
+def test_links_equal_all_pairs(spark):
+    # Chains of made-up fingerprints that drift apart from a few common ones.
+    rng = random.Random(7)
+    marks = [rng.randbytes(64) for _ in range(3)]
+    for _ in range(500):
+        mark = bytearray(rng.choice(marks))
+        for _ in range(rng.choice([3, 12, 13, 14, 30])):
+            mark[rng.randrange(64)] = rng.randrange(256)
+        marks.append(bytes(mark))
+    rows = [(i, m.hex()) for i, m in enumerate(sorted(set(marks)))]
+    near = [(i, j) for i, a in rows for j, b in rows[:i] if agree(a, b) >= 0.8]
+    df = spark.createDataFrame(rows, "node long, fingerprint string")
+    want = groups(range(len(rows)), near)
+    assert 10 < len(set(want.values())) < len(rows) - 10
+    for tile in (fp.TILE, 20):
+        assert groups(range(len(rows)), [tuple(r) for r in fp.link_fingerprints(df, 0.8, tile).collect()]) == want
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame(documents(), SCHEMA)
     marked = df.withColumn("fingerprint", fp.fingerprint(df["text"]))
