@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.llm import decontamination, jobs, language, mixing, sharding, simhash
-from offerlake.llm.text import attach, version, word_count
+from offerlake.llm.text import attach, stored_tidily, version, word_count
 from offerlake.plans.catalog import table
 from offerlake.storage import stored
 
@@ -55,6 +55,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Drops documents of which a twentieth or more is benchmark text."""
     found = decontamination.find_contamination(docs, table(spark, sf_dir, "benchmark"))
     tainted = found.where(decontamination.contaminated()).select(F.col("doc_id").alias("id"), "version", F.lit(True).alias("bad"))
+    # Once its size is known, Spark needn't shuffle all texts to leave out a few.
+    tainted = stored_tidily(tainted, "contaminated_documents")
     return attach(_keyed(docs), tainted).where(F.col("bad").isNull()).select("row.*")
 
 
