@@ -1,5 +1,5 @@
-"""Finding the same job under several ids: equal normalized keys, shared links,
-connected components of both, and near-copies of descriptions (MinHash LSH).
+"""Finding the same job under several ids: equal normalized keys, shared links and
+connected components of both.
 
 None of these emits all pairs of a group to find its members: groups are reduced
 to their smallest id by aggregation and joined back, and components are found from

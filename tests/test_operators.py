@@ -178,3 +178,14 @@ def test_near_copies_found_and_verified(spark):
     got = {(r.id_a, r.id_b): r.similarity for r in near_duplicate_pairs(units).collect()}
     assert set(got) == {("A", "B"), ("A", "C"), ("B", "C")}
     assert got[("A", "C")] == 1.0 and 0.8 <= got[("A", "B")] < 1.0
+
+
+def test_near_duplicates_at_the_threshold_are_all_found(spark):
+    from offerlake.operators.neardup import near_duplicate_pairs
+
+    rows = []
+    for i in range(3000):
+        words = [f"mot{i}x{j}" for j in range(8)] + ["contrat", "en", "alternance", "de"]
+        rows += [(f"A{i}", " ".join(words)), (f"B{i}", " ".join(words[2:]))]  # 8 of 10 shingles
+    got = near_duplicate_pairs(spark.createDataFrame(rows, "offer_id string, description string")).collect()
+    assert {tuple(r) for r in got} == {(f"A{i}", f"B{i}", 0.8) for i in range(3000)}
