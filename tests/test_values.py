@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -69,3 +70,35 @@ def test_keywords_inside_each_other_and_spread_over_several_automata(spark, monk
     found = sorted(map(tuple, dashboard.keyword_hits(offers, asked, ["offer_id"]).collect()))
     assert found == sorted([(i, k) for i in "a" for k in ("data", "data engineer", "ata", "a", "c++", "c+")]
                            + [("b", k) for k in ("data", "ata", "a", "énergie")])
+
+
+def test_ranked_answers_are_numbered_where_they_are_found(spark, monkeypatch):
+    """Answers far outnumber offers and searches, so nothing may shuffle or sort them. All rows are made up."""
+    for name, size in (("BLOCK_OFFERS", 7), ("PART_SEARCHES", 5), ("BATCH_ROWS", 10)):
+        monkeypatch.setattr(dashboard, name, size, raising=False)
+    draw = random.Random(3)
+    zones, employers, skills = ["Nord", "Sud", None], ["Acme", "C++ Lab", "nan"], ["sql", "Python, C++", None]
+    stored = [(f"id{i:02d}", draw.choice(zones), draw.choice(employers), "Data", draw.choice(skills),
+               draw.choice(["2026-01-02", "2026-01-03", "None"])) for i in range(60)]
+    asked = [(i, draw.choices([*zones, "Est"], k=draw.randrange(4)), draw.choices([*employers, None], k=draw.randrange(3)),
+              draw.choice([None, "", "C++", "data", "c.+", "acme"])) for i in range(40)]
+
+    def passes(search, offer):
+        _, zones, employers, kw = search
+        _, zone, employer, title, skills, _ = offer
+        employer = None if employer == "nan" else employer
+        return (zone is not None and zone in zones and (not employers or employer is not None and employer in employers)
+                and (not kw or any(kw.lower() in text.lower() for text in (title, skills, employer) if text)))
+
+    listing = sorted(stored, key=lambda o: o[0])
+    listing.sort(key=lambda o: "" if o[5] == "None" else o[5], reverse=True)
+    expected = [(s[0], o[0], rank) for s in asked
+                for rank, o in enumerate((o for o in listing if passes(s, o)), 1)]
+    answers = dashboard.answer_searches(
+        spark.createDataFrame(asked, "search_id long, zones array<string>, employers array<string>, keyword string"),
+        spark.createDataFrame(stored, "id_offre string, zone_geographique string, nom_entreprise string, "
+                                      "titre_poste string, competences_tech string, date_publication string"))
+    assert expected and sorted(map(tuple, answers.collect())) == sorted(expected)
+    plan = answers._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    after_finding = plan[:plan.index("FlatMapGroupsInArrow")] if "FlatMapGroupsInArrow" in plan else plan
+    assert "Exchange" not in after_finding and "Sort" not in after_finding
